@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import days_between, exact_mean, money, order_time_of, percent
+from storelens.functions.columns import days_between, exact_mean, exact_ratio, money, order_time_of, percent
 from storelens.functions.stats import chi_square_1df_p_udf, normal_p_udf, student_t_p_udf
 from storelens.operators.facts import ORDER_TIME
 
@@ -86,29 +86,40 @@ def ab_comparison(orders: DataFrame, customers: DataFrame, start: str = DEFAULT_
     value of control and treatment, their difference and the percent lift of
     treatment over control, from unrounded values."""
     variants = (control, treatment)
-    overall = _variant_measures(experiment_rows(orders, start, variants), ["ab_variant"]).withColumn(
+
+    def sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count_distinct("order_id").alias("n"),
+            F.sum("net_amount").alias("s"),
+            F.count("net_amount").alias("k"),
+        )
+
+    overall = sums(experiment_rows(orders, start, variants), ["ab_variant"]).withColumn(
         "segment", F.lit("All"))
     typed = _typed_experiment_rows(orders, customers, start, variants, new_days)
-    by_type = _variant_measures(typed, ["ab_variant", "customer_type"]).withColumnRenamed(
-        "customer_type", "segment")
+    by_type = sums(typed, ["ab_variant", "customer_type"]).withColumnRenamed("customer_type", "segment")
     both = overall.unionByName(by_type)
 
     def pick(col: str, variant: str) -> Column:
         return F.max(F.when(F.col("ab_variant") == variant, F.col(col)))
 
     seg = both.groupBy("segment").agg(
-        pick("total_orders", control).alias("control_orders"),
-        pick("aov", control).alias("c_aov"),
-        pick("total_orders", treatment).alias("treatment_orders"),
-        pick("aov", treatment).alias("t_aov"),
+        pick("n", control).alias("control_orders"), pick("s", control).alias("cs"),
+        pick("k", control).alias("ck"),
+        pick("n", treatment).alias("treatment_orders"), pick("s", treatment).alias("ts"),
+        pick("k", treatment).alias("tk"),
     )
-    diff = F.col("t_aov") - F.col("c_aov")
+    # Mean difference ts/tk - cs/ck and lift over cs/ck, as exact ratios of
+    # two-decimal sums and counts rather than of already divided means.
+    cross = F.col("ts") * F.col("ck") - F.col("cs") * F.col("tk")
     order = F.when(F.col("segment") == "All", 0).when(F.col("segment") == "New", 1).otherwise(2)
     return seg.select(
-        "segment", "control_orders", money("c_aov").alias("control_aov"),
-        "treatment_orders", money("t_aov").alias("treatment_aov"),
-        money(diff).alias("aov_difference"),
-        money(percent(diff, F.col("c_aov"))).alias("aov_lift_pct"),
+        "segment", "control_orders",
+        money(exact_ratio(F.col("cs"), F.col("ck"))).alias("control_aov"),
+        "treatment_orders",
+        money(exact_ratio(F.col("ts"), F.col("tk"))).alias("treatment_aov"),
+        money(exact_ratio(cross, F.col("tk") * F.col("ck"))).alias("aov_difference"),
+        money(percent(cross, F.col("tk") * F.col("cs"))).alias("aov_lift_pct"),
     ).orderBy(order)
 
 
