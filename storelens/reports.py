@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators.storage import new_output_dir
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
+from storelens.plans import ingest, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
 from storelens.plans import revenue as rev
-from storelens.sources.tables import load_tables
+from storelens.sources.schemas import TABLE_NAMES
+from storelens.sources.tables import load_tables, read_raw
 
 
 def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +206,44 @@ def ab_bootstrap_aov_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.variant_assignment_audit(load_tables(spark, data_dir).orders)
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = {name: read_raw(spark, data_dir, name) for name in TABLE_NAMES}
+    return quality.duplicate_row_audit(raw)
+
+
+def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.referential_integrity_audit(t.orders, t.customers, t.order_items, t.products,
+                                               t.order_changes)
+
+
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.orders_without_lines(t.orders, t.order_items)
+
+
+def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.order_line_reconciliation(t.orders, t.order_items)
+
+
+def orders_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.orders_snapshot_dedup(load_tables(spark, data_dir).orders)
+
+
+def order_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return ingest.order_changes_upsert(t.orders, t.order_changes)
+
+
+def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads into a fresh folder under the session's checkpoint folder."""
+    return ingest.raw_table_load(spark, data_dir, new_output_dir(spark, "raw_table_load"))
+
+
+def incremental_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the order rows in four runs into a fresh state folder."""
+    orders = load_tables(spark, data_dir).orders
+    return ingest.ingest_in_runs(spark, orders, new_output_dir(spark, "incremental_order_ingest"))

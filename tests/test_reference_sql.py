@@ -18,7 +18,13 @@ ORDERED = {
     "marketing_roi", "monthly_revenue", "regional_yoy_growth", "region_revenue_share",
     "discount_segments", "ab_overall", "ab_by_customer_type", "ab_comparison",
     "customer_value_by_channel", "customer_pareto", "top_customer_profile", "monthly_seasonality",
-    "customer_spend_deciles", "category_slice",
+    "customer_spend_deciles", "category_slice", "device_channel_summary", "discount_return_rate",
+    "late_arrival_profile", "customer_yearly_retention", "signup_cohort_retention",
+    "repeat_purchase_interval", "monthly_active_customers", "category_monthly_trend",
+    "top_products_per_category", "product_return_rate", "category_pair_co_purchase",
+    "duplicate_row_audit", "referential_integrity_audit", "orders_without_lines",
+    "orders_snapshot_dedup", "order_changes_upsert", "order_line_reconciliation",
+    "variant_assignment_audit", "ab_daily_cumulative",
 }
 
 
