@@ -85,13 +85,19 @@ def change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_change_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two change summaries as if built from the union of changes."""
-    return a.unionByName(b).groupBy("order_id").agg(
+def combine_change_summaries(summaries: DataFrame) -> DataFrame:
+    """Collapse stacked change summaries (several rows per order) to one row
+    per order, as if built from all their changes at once."""
+    return summaries.groupBy("order_id").agg(
         F.max("ret").alias("ret"), F.max("amt").alias("amt"),
         F.max("last_changed_at").alias("last_changed_at"))
 
 
+def merge_change_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two change summaries as if built from the union of changes."""
+    return combine_change_summaries(a.unionByName(b))
+
+
 def apply_change_summary(snapshot: DataFrame, summary: DataFrame) -> DataFrame:
     """The snapshot with the latest changed fields in place and
     ``last_changed_at`` added (NULL for orders without changes)."""

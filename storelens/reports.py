@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators.storage import new_output_dir
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
-from storelens.plans import ingest, quality
+from storelens.plans import approx, ingest, jobs, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
 from storelens.plans import revenue as rev
@@ -247,3 +247,31 @@ def incremental_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the order rows in four runs into a fresh state folder."""
     orders = load_tables(spark, data_dir).orders
     return ingest.ingest_in_runs(spark, orders, new_output_dir(spark, "incremental_order_ingest"))
+
+
+def approx_customer_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_spend_quantiles(load_tables(spark, data_dir).orders)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(load_tables(spark, data_dir).orders)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(load_tables(spark, data_dir).order_items)
+
+
+def approx_revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return approx.approx_revenue_by_region_year(t.orders, t.customers)
+
+
+def core_task_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the five reports into a fresh folder under the checkpoint folder."""
+    return jobs.core_task_reports(spark, load_tables(spark, data_dir), new_output_dir(spark, "core_task_reports"))
+
+
+def dashboard_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the seven extracts into a fresh folder under the checkpoint folder."""
+    return jobs.dashboard_extract_export(spark, load_tables(spark, data_dir),
+                                         new_output_dir(spark, "dashboard_extract_export"))
