@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators.storage import new_output_dir
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
-from storelens.plans import approx, ingest, jobs, quality
+from storelens.plans import approx, ingest, jobs, models, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
 from storelens.plans import revenue as rev
@@ -275,3 +275,21 @@ def dashboard_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven extracts into a fresh folder under the checkpoint folder."""
     return jobs.dashboard_extract_export(spark, load_tables(spark, data_dir),
                                          new_output_dir(spark, "dashboard_extract_export"))
+
+
+def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return models.return_propensity_model(t.orders, t.order_items, t.products)
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(load_tables(spark, data_dir).orders)
+
+
+def customer_next_year_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return models.customer_next_year_spend_model(t.orders, t.customers)
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(load_tables(spark, data_dir).orders)
