@@ -88,14 +88,17 @@ def for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
-    """Header row, double-quote quoting and escaping. A bounded result is one
+    """Header row, double-quote quoting and escaping, values written as they
+    are (no trimming). A bounded result is one
     ordered part; the order-line extract keeps its partitions, written in
     sort order."""
     out = for_csv(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("errorifexists").option("header", True).option("quote", '"').option(
-        "escape", '"').csv(path)
+    # Spark trims values when writing CSV unless told not to; text such as
+    # 'North America ' must keep its spaces.
+    (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def dashboard_extract_export(spark: SparkSession, tables: StoreTables, output_dir: str,
