@@ -69,13 +69,16 @@ def order_daytime(col: Column | str) -> Column:
 
 
 def _parse_order_text(c: Column) -> Column:
-    def part(i: int, default: int | None = None) -> Column:
-        raw = F.regexp_extract(c, ORDER_DATE_PATTERN, i)
-        value = F.nullif(raw, F.lit("")).cast("int")
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    second = part(6, 0)
-    parsed = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), second)
+    # One regular expression validates the shape; the parts then sit at fixed
+    # positions, so plain substrings are enough to take them apart.
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
+
+    has_time = F.length(c) == 19
+    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
     return F.when(c.rlike(ORDER_DATE_PATTERN) & (second < 60), parsed)
 
 
