@@ -313,3 +313,50 @@ def variant_assignment_audit(orders: DataFrame, start: str = DEFAULT_START) -> D
         F.count_distinct("order_id").alias("orders"),
     )
     return per.filter(F.size("variants") >= 2).orderBy("customer_id")
+
+
+# Change-feed reasons watched as guardrails, as the feed writes them.
+GUARDRAIL_REASONS = {
+    "return_received": "later_return_orders_pct",
+    "price_adjustment": "price_adjusted_orders_pct",
+    "return_cancelled": "return_cancelled_orders_pct",
+}
+
+
+def ab_guardrail_metrics(orders: DataFrame, order_changes: DataFrame, start: str = DEFAULT_START,
+                         variants=("A", "B")) -> DataFrame:
+    """Guardrail measures per variant next to its average order value: the
+    share of returned orders, the mean discount and the share of orders that
+    later received a return, a price adjustment or a return cancellation in
+    the change feed.
+
+    The feed is reduced to one row of reason flags per order before it meets
+    the experiment rows, so repeated change rows never multiply order rows
+    and the join is one-to-many on ``order_id``. Shares are of distinct
+    orders; the means are over the kept order rows, like the variant report.
+    """
+    flags = order_changes.groupBy("order_id").agg(*[
+        F.max(F.col("reason") == reason).alias(reason) for reason in GUARDRAIL_REASONS])
+    rows = experiment_rows(orders, start, variants).select(
+        "order_id", "ab_variant", "net_amount", "discount_pct", "is_returned")
+    joined = rows.join(flags, "order_id", "left")
+
+    def orders_where(cond: Column) -> Column:
+        return F.count_distinct(F.when(cond, F.col("order_id")))
+
+    agg = joined.groupBy("ab_variant").agg(
+        F.count_distinct("order_id").alias("orders"),
+        exact_mean("net_amount").alias("aov"),
+        orders_where(F.col("is_returned") == 1).alias("returned"),
+        exact_mean("discount_pct").alias("discount"),
+        *[orders_where(F.col(reason)).alias(reason) for reason in GUARDRAIL_REASONS],
+    )
+    return agg.select(
+        "ab_variant",
+        F.col("orders").alias("total_orders"),
+        money("aov").alias("average_order_value"),
+        money(percent(F.col("returned"), F.col("orders"))).alias("return_rate_pct"),
+        money("discount").alias("average_discount_pct"),
+        *[money(percent(F.col(reason), F.col("orders"))).alias(name)
+          for reason, name in GUARDRAIL_REASONS.items()],
+    ).orderBy("ab_variant")

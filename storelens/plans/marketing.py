@@ -43,3 +43,56 @@ def channel_value_vs_roi(customers: DataFrame, orders: DataFrame, campaigns: Dat
         "total_customers", "average_customer_spend", "total_customer_revenue",
         "average_orders_per_customer", "total_budget", "total_attributed_revenue", "marketing_roi",
     ).orderBy(F.asc_nulls_first("channel"))
+
+
+def channel_acquisition_payback(customers: DataFrame, orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Campaign spend per newly acquired customer beside the observed value of
+    those customers, per channel and year.
+
+    Campaign budgets count in the year their campaign starts, once per
+    campaign id (re-sent copies of a campaign row are one campaign). The
+    customers acquired are the distinct customers whose acquisition channel
+    is the channel and who sign up in that year; their value is everything
+    they have spent so far, customers without orders counting as zero. The
+    two sides meet on exact channel text and year in a full outer join, so a
+    channel with spend but no sign-ups, or sign-ups but no spend, still shows.
+    ``payback_ratio`` is the cohort's spend over the budget.
+
+    Order spend is summed per customer before it meets the customer rows, so
+    the join is one-to-one on ``customer_id`` and a very active customer
+    never multiplies rows.
+    """
+    spend = orders.groupBy("customer_id").agg(F.sum("net_amount").alias("spend"))
+    cohort = customers.select(
+        "customer_id",
+        F.col("acquisition_channel").alias("channel"),
+        F.year("signup_date").alias("year"),
+    ).dropDuplicates()
+    valued = cohort.join(spend, "customer_id", "left")
+    acquired = valued.groupBy("channel", "year").agg(
+        F.count_distinct("customer_id").alias("new_customers"),
+        F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(28,2)")).alias("cohort_spend"),
+    )
+    budgets = campaigns.dropDuplicates(["campaign_id"]).groupBy(
+        "channel", F.year("start_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("budget").alias("budget"),
+    )
+    a = acquired.select(F.col("channel").alias("a_channel"), F.col("year").alias("a_year"),
+                        "new_customers", "cohort_spend")
+    b = budgets.select(F.col("channel").alias("b_channel"), F.col("year").alias("b_year"),
+                       "campaigns", "budget")
+    joined = a.join(b, (F.col("a_channel") == F.col("b_channel")) & (F.col("a_year") == F.col("b_year")),
+                    "full")
+    return joined.select(
+        F.coalesce("a_channel", "b_channel").alias("channel"),
+        F.coalesce("a_year", "b_year").alias("year"),
+        F.coalesce(F.col("campaigns"), F.lit(0)).cast("bigint").alias("campaigns"),
+        money("budget").alias("total_budget"),
+        F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+        money("cohort_spend").alias("cohort_spend"),
+        money(exact_ratio(F.col("budget"), F.col("new_customers"))).alias("cost_per_new_customer"),
+        money(exact_ratio(F.col("cohort_spend"), F.col("new_customers"))).alias("average_customer_spend"),
+        money(exact_ratio(F.col("cohort_spend"), F.col("budget"))).alias("payback_ratio"),
+    ).orderBy(F.asc_nulls_first("channel"), F.asc_nulls_first("year"), F.asc_nulls_first("new_customers"),
+              F.asc_nulls_first("total_budget"))

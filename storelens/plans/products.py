@@ -158,3 +158,33 @@ def category_pair_co_purchase(order_items: DataFrame, products: DataFrame, min_o
         (F.col("orders_together") / F.col("cnt_x")).alias("confidence_x_to_y"),
         (support / ((F.col("cnt_x") / n) * (F.col("cnt_y") / n))).alias("lift"),
     ).orderBy("category_x", "category_y")
+
+
+def regional_category_mix(order_items: DataFrame, products: DataFrame, orders: DataFrame,
+                          customers: DataFrame) -> DataFrame:
+    """Each category's share of line revenue within its customer region and
+    stored order year, beside the same share one year earlier and the change
+    in percentage points.
+
+    Orders meet customers first (fewer rows than lines), then the lines; the
+    products side is small and goes to the planner's size-checked broadcast.
+    Shares and the year-before lookup run over the small (region, year,
+    category) aggregate, never over line rows. The previous share is NULL when
+    the region sold nothing of the category in the calendar year before.
+    """
+    ords = orders_with_customers(orders.select("order_id", "customer_id", "order_year"), customers)
+    lines = line_facts(order_items, products, ords, order_cols=("order_year", "region"))
+    mix = lines.groupBy("region", "order_year", "category").agg(F.sum("line_total").alias("revenue"))
+    region_year = Window.partitionBy("region", "order_year")
+    mix = mix.withColumn("share", percent(F.col("revenue"), F.sum("revenue").over(region_year)))
+    over_years = Window.partitionBy("region", "category").orderBy(F.asc_nulls_first("order_year"))
+    prev_year = F.lag("order_year").over(over_years)
+    mix = mix.withColumn("previous_share", F.when(prev_year == F.col("order_year") - 1,
+                                                  F.lag("share").over(over_years)))
+    return mix.select(
+        "region", "order_year", "category",
+        money("revenue").alias("line_revenue"),
+        money("share").alias("share_pct"),
+        money("previous_share").alias("previous_share_pct"),
+        money(F.col("share") - F.col("previous_share")).alias("share_change_pts"),
+    ).orderBy(F.asc_nulls_first("region"), F.asc_nulls_first("order_year"), F.asc_nulls_first("category"))

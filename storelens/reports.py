@@ -146,6 +146,11 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.category_monthly_trend(t.order_items, t.products, t.orders)
 
 
+def regional_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return prod.regional_category_mix(t.order_items, t.products, t.orders, t.customers)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return prod.top_products_per_category(t.order_items, t.products)
@@ -170,6 +175,11 @@ def channel_value_vs_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return mkt.channel_value_vs_roi(t.customers, t.orders, t.campaigns)
 
 
+def channel_acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return mkt.channel_acquisition_payback(t.customers, t.orders, t.campaigns)
+
+
 def ab_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.ab_overall(load_tables(spark, data_dir).orders)
 
@@ -188,6 +198,11 @@ def ab_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.ab_daily_cumulative(load_tables(spark, data_dir).orders)
 
 
+def ab_guardrail_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return exp.ab_guardrail_metrics(t.orders, t.order_changes)
+
+
 def ab_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.ab_sample_ratio_check(load_tables(spark, data_dir).orders)
 

@@ -24,7 +24,8 @@ ORDERED = {
     "top_products_per_category", "product_return_rate", "category_pair_co_purchase",
     "duplicate_row_audit", "referential_integrity_audit", "orders_without_lines",
     "orders_snapshot_dedup", "order_changes_upsert", "order_line_reconciliation",
-    "variant_assignment_audit", "ab_daily_cumulative",
+    "variant_assignment_audit", "ab_daily_cumulative", "regional_category_mix", "ab_guardrail_metrics",
+    "channel_acquisition_payback",
 }
 
 
