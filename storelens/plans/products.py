@@ -188,3 +188,38 @@ def regional_category_mix(order_items: DataFrame, products: DataFrame, orders: D
         money("previous_share").alias("previous_share_pct"),
         money(F.col("share") - F.col("previous_share")).alias("share_change_pts"),
     ).orderBy(F.asc_nulls_first("region"), F.asc_nulls_first("order_year"), F.asc_nulls_first("category"))
+
+
+def product_margin_contribution(order_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Margin earned per category and month of the order day: line revenue,
+    margin amount (line total times the product's margin percent), the
+    revenue-weighted margin rate and the category's share of the month's
+    margin.
+
+    The weighted rate is margin over the revenue of the lines whose margin is
+    known, unlike the category report's plain mean over lines. Amounts stay
+    exact decimals until the output rounding; lines of invalid order days are
+    left out, and the month totals come from a window over the small
+    (category, month) aggregate.
+    """
+    lines = line_facts(order_items, products, orders.select(
+        "order_id", year_month(order_time_of(orders, "order_date")).alias("year_month")),
+        order_cols=("year_month",))
+    lines = lines.filter(F.col("year_month").isNotNull())
+    margin = F.col("line_total") * F.col("margin_pct") / F.lit(100).cast("decimal(3,0)")
+    cm = lines.groupBy("category", "year_month").agg(
+        F.sum("line_total").alias("revenue"),
+        F.sum(margin).alias("margin"),
+        F.sum(F.when(F.col("margin_pct").isNotNull(), F.col("line_total"))).alias("known_revenue"),
+    )
+    month_margin = F.sum("margin").over(Window.partitionBy("year_month"))
+    hundred = F.lit(100).cast("decimal(3,0)")
+    m = F.col("margin").cast("decimal(24,6)")
+    return cm.select(
+        "category", "year_month",
+        money("revenue").alias("line_revenue"),
+        money("margin").alias("margin_amount"),
+        money(F.try_divide(m * hundred, F.col("known_revenue").cast("decimal(24,2)"))).alias(
+            "weighted_margin_pct"),
+        money(F.try_divide(m * hundred, month_margin.cast("decimal(24,6)"))).alias("month_margin_share_pct"),
+    ).orderBy("year_month", F.asc_nulls_first("category"))

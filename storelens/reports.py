@@ -151,6 +151,11 @@ def regional_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.regional_category_mix(t.order_items, t.products, t.orders, t.customers)
 
 
+def product_margin_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return prod.product_margin_contribution(t.order_items, t.products, t.orders)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return prod.top_products_per_category(t.order_items, t.products)

@@ -82,3 +82,30 @@ def test_payback_counts_campaign_copies_once_and_idle_customers_as_zero(spark):
         ("Email", 2023, 1, 100.0, 2, 150.0, 50.0, 75.0, 1.5),
         ("Referral", 2023, 0, None, 1, 40.0, None, 40.0, None),
     ]
+
+
+def test_margin_contribution_weights_by_revenue_and_skips_unknown_margins(spark):
+    o = table(spark, "store_orders", [
+        order(1, 1, order_date="2024-03-05"), order(2, 1, order_date="2024-03-20 08:00:00"),
+        # Not a real day: its lines have no month and are left out.
+        order(3, 1, order_date="2024-02-30"),
+    ])
+    p = table(spark, "products", [
+        {"product_id": 10, "category": "Toys", "margin_pct": 10, "list_price": 1},
+        {"product_id": 11, "category": "Toys", "margin_pct": 40, "list_price": 1},
+        {"product_id": 12, "category": "Books", "margin_pct": None, "list_price": 1},
+        {"product_id": 13, "category": "Books", "margin_pct": "33.3333", "list_price": 1},
+    ])
+    items = table(spark, "order_items", [
+        {"item_id": 1, "order_id": 1, "product_id": 10, "line_total": 300, "quantity": 1},
+        {"item_id": 2, "order_id": 2, "product_id": 11, "line_total": 100, "quantity": 1},
+        {"item_id": 3, "order_id": 2, "product_id": 12, "line_total": 50, "quantity": 1},
+        {"item_id": 4, "order_id": 1, "product_id": 13, "line_total": 3, "quantity": 1},
+        {"item_id": 5, "order_id": 3, "product_id": 10, "line_total": 999, "quantity": 1},
+    ])
+    rows = [tuple(r) for r in prod.product_margin_contribution(items, p, o).collect()]
+    # Toys: margin 30 + 40 = 70 on 400; Books: 0.999999 on the 3 of known margin.
+    assert rows == [
+        ("Books", "2024-03", 53.0, 1.0, 33.33, 1.41),
+        ("Toys", "2024-03", 400.0, 70.0, 17.5, 98.59),
+    ]
