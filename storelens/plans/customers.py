@@ -322,3 +322,43 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
         F.coalesce(F.col("first_time_customers"), F.lit(0)).alias("first_time_customers"),
         money(exact_ratio(F.col("orders"), F.col("active_customers"))).alias("orders_per_customer"),
     ).orderBy("year_month")
+
+
+def customer_churn_flags(orders: DataFrame, customers: DataFrame, as_of: str = "2025-01-01",
+                         factor: int = 3) -> DataFrame:
+    """Customers at risk of having lapsed, per region and acquisition channel.
+
+    A repeat customer is at risk when the days from its last order to
+    ``as_of`` exceed ``factor`` times its own usual gap between orders. The
+    usual gap is the mean of the gaps between consecutive orders, which
+    telescopes to (last day - first day) / (orders - 1), so one aggregation
+    per customer gives it exactly, with no sort or lag over a customer's
+    orders; the comparison is made in whole numbers. An order's day is its
+    earliest valid order day; customers with one order are counted but never
+    flagged. ``at_risk_pct`` is of repeat customers.
+    """
+    timed = with_order_time(orders.select("order_id", "customer_id", "order_date")).filter(
+        F.col("customer_id").isNotNull() & F.col(ORDER_TIME).isNotNull())
+    order_days = timed.groupBy("customer_id", "order_id").agg(
+        F.min(F.col(ORDER_TIME).cast("date")).alias("day"))
+    per = order_days.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    since = F.datediff(F.lit(as_of).cast("date"), F.col("last_day"))
+    span = F.datediff(F.col("last_day"), F.col("first_day"))
+    at_risk = (F.col("n") >= 2) & (since.cast("bigint") * (F.col("n") - 1) > F.lit(factor) * span)
+    flags = per.select("customer_id", "n", since.alias("since"), at_risk.alias("at_risk"))
+    cust = customers.select("customer_id", "region", "acquisition_channel").distinct()
+    agg = flags.join(cust, "customer_id").groupBy("region", "acquisition_channel").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("n") >= 2, 1)).alias("repeat"),
+        F.count(F.when(F.col("at_risk"), 1)).alias("risk"),
+        exact_mean("since").alias("mean_since"),
+    )
+    return agg.select(
+        "region", "acquisition_channel",
+        F.col("buyers").alias("customers"),
+        F.col("repeat").alias("repeat_customers"),
+        F.col("risk").alias("at_risk_customers"),
+        money(percent(F.col("risk"), F.col("repeat"))).alias("at_risk_pct"),
+        money("mean_since").alias("mean_days_since_last_order"),
+    ).orderBy(F.asc_nulls_first("region"), F.asc_nulls_first("acquisition_channel"))

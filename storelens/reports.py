@@ -121,6 +121,11 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.repeat_purchase_interval(t.orders, t.customers)
 
 
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return cust.customer_churn_flags(t.orders, t.customers)
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.monthly_active_customers(load_tables(spark, data_dir).orders)
 

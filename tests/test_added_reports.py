@@ -3,6 +3,7 @@ acquisition payback reports, with repeated rows and NULL keys."""
 
 from __future__ import annotations
 
+from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
@@ -109,3 +110,24 @@ def test_margin_contribution_weights_by_revenue_and_skips_unknown_margins(spark)
         ("Books", "2024-03", 53.0, 1.0, 33.33, 1.41),
         ("Toys", "2024-03", 400.0, 70.0, 17.5, 98.59),
     ]
+
+
+def test_churn_flag_compares_silence_with_own_usual_gap(spark):
+    o = table(spark, "store_orders", [
+        # Customer 1: gaps 10 and 10, silent 30 days = 3 x 10, not strictly more.
+        order(1, 1, order_date="2024-11-12"), order(2, 1, order_date="2024-11-22"),
+        order(3, 1, order_date="2024-12-02"),
+        # Customer 2: gap 5, silent 21 days > 3 x 5. Order 5 also sits on a
+        # later day; its earliest day counts.
+        order(4, 2, order_date="2024-12-06"), order(5, 2, order_date="2024-12-11"),
+        order(5, 2, order_date="2024-12-20"),
+        # Customer 3: one order, never flagged.
+        order(6, 3, order_date="2023-01-01"),
+    ])
+    c = table(spark, "customers", [
+        {"customer_id": 1, "region": "EU", "acquisition_chan": "Email"},
+        {"customer_id": 2, "region": "EU", "acquisition_chan": "Email"},
+        {"customer_id": 3, "region": "EU", "acquisition_chan": "Email"},
+    ])
+    rows = [tuple(r) for r in cust.customer_churn_flags(o, c, as_of="2025-01-01").collect()]
+    assert rows == [("EU", "Email", 3, 2, 1, 50.0, round((30 + 21 + 731) / 3, 2))]

@@ -25,7 +25,7 @@ ORDERED = {
     "duplicate_row_audit", "referential_integrity_audit", "orders_without_lines",
     "orders_snapshot_dedup", "order_changes_upsert", "order_line_reconciliation",
     "variant_assignment_audit", "ab_daily_cumulative", "regional_category_mix", "ab_guardrail_metrics",
-    "channel_acquisition_payback", "product_margin_contribution",
+    "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags",
 }
 
 
