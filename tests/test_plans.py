@@ -11,7 +11,8 @@ BATCH = ["revenue_by_region_year", "customer_spend", "category_performance", "ab
          "monthly_revenue", "regional_yoy_growth", "discount_segments", "ab_overall", "ab_by_customer_type",
          "customer_value_by_channel", "order_line_detail", "customer_pareto", "customer_spend_deciles",
          "repeat_purchase_interval", "orders_snapshot_dedup", "order_changes_upsert",
-         "category_pair_co_purchase", "duplicate_row_audit"]
+         "category_pair_co_purchase", "duplicate_row_audit", "regional_category_mix", "ab_guardrail_metrics",
+         "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags"]
 
 
 def plan_text(df) -> str:
@@ -45,3 +46,16 @@ def test_experiment_filter_reaches_the_scan(spark, tiny_dir):
     text = plan_text(reports.ab_overall(spark, tiny_dir))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "In(ab_variant" in scan or "ab_variant" in scan.split("PushedFilters")[1]
+
+
+def test_churn_flags_need_no_sort_over_customer_orders(spark, tiny_dir):
+    text = plan_text(reports.customer_churn_flags(spark, tiny_dir))
+    assert "Window" not in text
+
+
+def test_change_feed_reduced_per_order_before_the_join(spark, tiny_dir):
+    text = plan_text(reports.ab_guardrail_metrics(spark, tiny_dir))
+    changes_scan = [line for line in text.splitlines() if "order_changes.parquet" in line][0]
+    assert "ReadSchema: struct<order_id:bigint,reason:string>" in changes_scan
+    join_at = text.index("Join")
+    assert "HashAggregate(keys=[order_id" in text[join_at:]
