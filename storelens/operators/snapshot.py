@@ -38,9 +38,15 @@ def delivery_summary(orders: DataFrame, key: str = "order_id", ts: str = "ingest
     )
 
 
+def combine_summaries(stacked: DataFrame, key: str = "order_id") -> DataFrame:
+    """Collapse stacked delivery summaries (several rows per order) to one row
+    per order, as if built from all their rows at once."""
+    return stacked.groupBy(key).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+
+
 def merge_summaries(a: DataFrame, b: DataFrame, key: str = "order_id") -> DataFrame:
     """Combine two delivery summaries as if built from the union of rows."""
-    return a.unionByName(b).groupBy(key).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    return combine_summaries(a.unionByName(b), key)
 
 
 def _unique_latest() -> Column:

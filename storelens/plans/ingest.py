@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from storelens.functions.columns import order_daytime
 from storelens.operators.snapshot import (
     apply_changes,
+    combine_summaries,
     delivery_summary,
-    merge_summaries,
     orders_snapshot,
     snapshot_from_summary,
     snapshot_quarantine,
@@ -101,7 +101,7 @@ def write_order_changes_upsert(orders: DataFrame, changes: DataFrame, output_dir
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()),
     T.StructField("high_water_mark", T.StringType()),
-    T.StructField("summary_path", T.StringType()),
+    T.StructField("summary_paths", T.StringType()),
     T.StructField("columns", T.StringType()),
 ])
 
@@ -109,20 +109,27 @@ _COMMIT_SCHEMA = T.StructType([
 class IncrementalOrderIngest:
     """Run-by-run loading of newly landed order rows into the snapshot.
 
-    State under ``state_dir``: ``summary/<attempt>/`` holds the merged delivery
-    summary written by one run attempt, and ``commits/<n>/`` records the
-    n-th committed run: its high-water mark (the cutoff) and the summary it
-    produced. A run reads the last commit, takes the rows with
-    ``mark < ingested_at <= cutoff``, merges their summary into the committed
-    one, writes it to a fresh attempt folder and only then writes the next
-    commit record. A run stopped before its commit leaves no visible change;
-    its rerun starts from the same commit and reaches the same state.
+    State under ``state_dir``: ``summary/<attempt>/`` holds a delivery summary
+    written by one run attempt, and ``commits/<n>/`` records the n-th committed
+    run: its high-water mark (the cutoff) and the list of summaries that
+    together hold every committed row. A run reads the last commit, summarises
+    only the rows with ``mark < ingested_at <= cutoff``, writes that summary to
+    a fresh attempt folder and only then writes the next commit record, which
+    lists the earlier summaries and the new one. A run therefore writes in
+    proportion to its new rows, not to the whole table.
+
+    Summaries merge associatively, so the snapshot combines the listed ones on
+    read. Once a commit would list ``compact_every`` summaries, the run instead
+    writes one compacted summary of all of them, which bounds the list and the
+    work of reading it. A run stopped before its commit leaves no visible
+    change; its rerun starts from the same commit and reaches the same state.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 8):
         self.spark = spark
         self.state_dir = state_dir
         self.commit_dir = os.path.join(state_dir, "commits")
+        self.compact_every = max(1, compact_every)
 
     def last_commit(self) -> dict | None:
         """The latest commit record, read with Spark so any shared file
@@ -136,52 +143,58 @@ class IncrementalOrderIngest:
             return None
         out = row.asDict()
         out["columns"] = json.loads(out["columns"])
+        out["summary_paths"] = json.loads(out["summary_paths"])
         return out
 
-    def _summary(self, commit: dict | None) -> DataFrame | None:
-        if commit is None:
-            return None
-        return self.spark.read.parquet(commit["summary_path"])
+    def _combined(self, paths: list[str]) -> DataFrame:
+        stacked = self.spark.read.parquet(*paths)
+        return stacked if len(paths) == 1 else combine_summaries(stacked)
 
-    def write_run(self, orders: DataFrame, cutoff: str) -> str:
-        """Merge the rows up to ``cutoff`` and write the attempt's summary;
-        returns its folder. Nothing is visible until :meth:`commit`."""
+    def write_run(self, orders: DataFrame, cutoff: str) -> list[str]:
+        """Summarise the new rows up to ``cutoff`` into a fresh attempt folder;
+        returns the summary list the run's commit should record. Nothing is
+        visible until :meth:`commit`."""
         commit = self.last_commit()
         new_rows = orders.filter(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+        previous: list[str] = []
         if commit is not None:
             mark = F.lit(commit["high_water_mark"]).cast("timestamp_ntz")
             new_rows = new_rows.filter(F.col("ingested_at") > mark)
+            previous = commit["summary_paths"]
         summary = delivery_summary(new_rows)
-        previous = self._summary(commit)
-        merged = summary if previous is None else merge_summaries(previous, summary)
         path = os.path.join(self.state_dir, "summary", uuid.uuid4().hex)
-        merged.write.mode("errorifexists").parquet(path)
-        return path
-
-    def commit(self, summary_path: str, cutoff: str, columns: list[str]) -> dict:
+        if previous and len(previous) + 1 >= self.compact_every:
+            stacked = self.spark.read.parquet(*previous).unionByName(summary)
+            combine_summaries(stacked).write.mode("errorifexists").parquet(path)
+            return [path]
+        summary.write.mode("errorifexists").parquet(path)
+        return [*previous, path]
+
+    def commit(self, summary_paths: list[str], cutoff: str, columns: list[str]) -> dict:
         """Record the run after its data. The record is a one-row JSON table
         under ``commits/<n>``; writing an existing number fails, so two
         concurrent runs cannot both commit the same step."""
         commit = self.last_commit()
         number = 0 if commit is None else commit["number"] + 1
-        record = {"number": number, "high_water_mark": cutoff, "summary_path": summary_path,
+        record = {"number": number, "high_water_mark": cutoff, "summary_paths": json.dumps(summary_paths),
                   "columns": json.dumps(columns)}
         self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             os.path.join(self.commit_dir, str(number)))
         record["columns"] = columns
+        record["summary_paths"] = summary_paths
         return record
 
     def run(self, orders: DataFrame, cutoff: str) -> dict:
-        """One complete run: merge rows up to ``cutoff`` and commit."""
-        path = self.write_run(orders, cutoff)
-        return self.commit(path, cutoff, orders.columns)
+        """One complete run: summarise rows up to ``cutoff`` and commit."""
+        paths = self.write_run(orders, cutoff)
+        return self.commit(paths, cutoff, orders.columns)
 
     def snapshot(self) -> DataFrame:
         """The committed snapshot: one current row per unambiguous order."""
         commit = self.last_commit()
         if commit is None:
             raise RuntimeError("no committed run yet")
-        summary = self.spark.read.parquet(commit["summary_path"])
+        summary = self._combined(commit["summary_paths"])
         return snapshot_from_summary(summary, commit["columns"]).orderBy("order_id")
 
 

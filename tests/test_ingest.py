@@ -110,3 +110,15 @@ def test_incremental_ingest_survives_a_stopped_run(spark, sf001_dir, scratch_dir
     job.run(orders, last)
     job.run(orders, last)  # a rerun with nothing new changes nothing
     assert sorted(job.snapshot().collect()) == sorted(orders_snapshot(orders).collect())
+
+
+def test_incremental_ingest_compacts_its_summaries(spark, sf001_dir, scratch_dir):
+    orders = load_tables(spark, sf001_dir).orders
+    job = ingest.IncrementalOrderIngest(spark, os.path.join(scratch_dir, "state"), compact_every=3)
+    probs = [i / 7 for i in range(1, 7)]
+    cuts = [str(c) for c in orders.agg(F.percentile_approx("ingested_at", probs, 1000)).first()[0]]
+    cuts.append(str(orders.agg(F.max("ingested_at")).first()[0]))
+    lengths = [len(job.run(orders, cut)["summary_paths"]) for cut in cuts]
+    # Each run adds one summary; the third in a list folds them into one.
+    assert lengths == [1, 2, 1, 2, 1, 2, 1]
+    assert sorted(job.snapshot().collect()) == sorted(orders_snapshot(orders).collect())
