@@ -86,3 +86,11 @@ def test_bootstrap_interval_brackets_the_observed_difference(spark, sf001_dir):
     assert r.ci_low < r.observed_difference < r.ci_high
     again = exp.ab_bootstrap_aov_interval(load_tables(spark, sf001_dir).orders, replicates=100).first()
     assert (again.ci_low, again.ci_high) == (r.ci_low, r.ci_high)
+
+
+def test_shuffle_partitions_follow_the_shuffle_size():
+    from storelens.session import TARGET_PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(1000 * TARGET_PARTITION_BYTES) == 1000
+    assert shuffle_partitions_for(1000 * TARGET_PARTITION_BYTES + 1) == 1001
