@@ -223,3 +223,35 @@ def product_margin_contribution(order_items: DataFrame, products: DataFrame, ord
             "weighted_margin_pct"),
         money(F.try_divide(m * hundred, month_margin.cast("decimal(24,6)"))).alias("month_margin_share_pct"),
     ).orderBy("year_month", F.asc_nulls_first("category"))
+
+
+def category_basket_attach_rate(order_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each month of the order day and each ordered pair of categories
+    (X, Y), the share of orders holding X that also hold Y.
+
+    Each order of a month is reduced to its sorted set of categories and
+    identical (month, set) baskets are counted first; the directed pairs are
+    expanded once per distinct basket, weighted by its count, never per
+    order. Lines of unknown products, NULL categories and invalid order days
+    are left out; only pairs bought together at least once appear.
+    """
+    lines = line_facts(order_items, products, orders.select(
+        "order_id", year_month(order_time_of(orders, "order_date")).alias("year_month")),
+        order_cols=("year_month",))
+    lines = lines.filter(F.col("year_month").isNotNull() & F.col("category").isNotNull())
+    baskets = lines.groupBy("year_month", "order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
+    counted = baskets.groupBy("year_month", "basket").agg(F.count(F.lit(1)).alias("n"))
+    holding = counted.select("year_month", "n", F.explode("basket").alias("category"))
+    singles = holding.groupBy("year_month", "category").agg(F.sum("n").alias("orders_with_category"))
+    pairs = counted.select("year_month", "n", "basket", F.explode("basket").alias("category")).select(
+        "year_month", "n", "category",
+        F.explode(F.array_remove("basket", F.col("category"))).alias("attached_category"))
+    together = pairs.groupBy("year_month", "category", "attached_category").agg(
+        F.sum("n").alias("orders_with_both"))
+    joined = together.join(singles, ["year_month", "category"])
+    return joined.select(
+        "year_month", "category", "attached_category",
+        F.col("orders_with_category").cast("bigint"),
+        F.col("orders_with_both").cast("bigint"),
+        money(percent(F.col("orders_with_both"), F.col("orders_with_category"))).alias("attach_rate_pct"),
+    ).orderBy("year_month", "category", "attached_category")

@@ -171,6 +171,11 @@ def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.product_return_rate(t.order_items, t.orders, t.products)
 
 
+def category_basket_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return prod.category_basket_attach_rate(t.order_items, t.products, t.orders)
+
+
 def category_pair_co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return prod.category_pair_co_purchase(t.order_items, t.products)

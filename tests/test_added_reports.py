@@ -131,3 +131,31 @@ def test_churn_flag_compares_silence_with_own_usual_gap(spark):
     ])
     rows = [tuple(r) for r in cust.customer_churn_flags(o, c, as_of="2025-01-01").collect()]
     assert rows == [("EU", "Email", 3, 2, 1, 50.0, round((30 + 21 + 731) / 3, 2))]
+
+
+def test_attach_rate_is_directional_and_counts_orders_once(spark):
+    o = table(spark, "store_orders", [
+        order(1, 1, order_date="2024-05-01"), order(2, 1, order_date="2024-05-02"),
+        order(3, 1, order_date="2024-05-03"), order(4, 1, order_date="2024-06-01"),
+    ])
+    p = table(spark, "products", [
+        {"product_id": 10, "category": "Toys", "list_price": 1},
+        {"product_id": 11, "category": "Books", "list_price": 1},
+        {"product_id": 12, "category": None, "list_price": 1},
+    ])
+    items = table(spark, "order_items", [
+        # Order 1 holds two Toys lines and a Books line: one order with both.
+        {"item_id": 1, "order_id": 1, "product_id": 10, "quantity": 1},
+        {"item_id": 2, "order_id": 1, "product_id": 10, "quantity": 1},
+        {"item_id": 3, "order_id": 1, "product_id": 11, "quantity": 1},
+        {"item_id": 4, "order_id": 2, "product_id": 10, "quantity": 1},
+        {"item_id": 5, "order_id": 3, "product_id": 10, "quantity": 1},
+        {"item_id": 6, "order_id": 3, "product_id": 12, "quantity": 1},
+        # June: Toys alone, so no pair.
+        {"item_id": 7, "order_id": 4, "product_id": 10, "quantity": 1},
+    ])
+    rows = [tuple(r) for r in prod.category_basket_attach_rate(items, p, o).collect()]
+    assert rows == [
+        ("2024-05", "Books", "Toys", 1, 1, 100.0),
+        ("2024-05", "Toys", "Books", 3, 1, 33.33),
+    ]

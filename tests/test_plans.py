@@ -12,7 +12,8 @@ BATCH = ["revenue_by_region_year", "customer_spend", "category_performance", "ab
          "customer_value_by_channel", "order_line_detail", "customer_pareto", "customer_spend_deciles",
          "repeat_purchase_interval", "orders_snapshot_dedup", "order_changes_upsert",
          "category_pair_co_purchase", "duplicate_row_audit", "regional_category_mix", "ab_guardrail_metrics",
-         "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags"]
+         "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags",
+         "category_basket_attach_rate"]
 
 
 def plan_text(df) -> str:
