@@ -241,14 +241,15 @@ def category_basket_attach_rate(order_items: DataFrame, products: DataFrame, ord
     lines = lines.filter(F.col("year_month").isNotNull() & F.col("category").isNotNull())
     baskets = lines.groupBy("year_month", "order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
     counted = baskets.groupBy("year_month", "basket").agg(F.count(F.lit(1)).alias("n"))
-    holding = counted.select("year_month", "n", F.explode("basket").alias("category"))
-    singles = holding.groupBy("year_month", "category").agg(F.sum("n").alias("orders_with_category"))
-    pairs = counted.select("year_month", "n", "basket", F.explode("basket").alias("category")).select(
-        "year_month", "n", "category",
-        F.explode(F.array_remove("basket", F.col("category"))).alias("attached_category"))
-    together = pairs.groupBy("year_month", "category", "attached_category").agg(
-        F.sum("n").alias("orders_with_both"))
-    joined = together.join(singles, ["year_month", "category"])
+    # One pass for both counts: each category of a basket yields its partners
+    # and one NULL partner that stands for the category on its own.
+    holding = counted.select("year_month", "n", "basket", F.explode("basket").alias("category"))
+    partners = F.concat(F.array(F.lit(None).cast("string")), F.array_remove("basket", F.col("category")))
+    expanded = holding.select("year_month", "n", "category", F.explode(partners).alias("attached_category"))
+    sums = expanded.groupBy("year_month", "category", "attached_category").agg(F.sum("n").alias("orders"))
+    alone = F.max(F.when(F.col("attached_category").isNull(), F.col("orders")))
+    counts = sums.withColumn("orders_with_category", alone.over(Window.partitionBy("year_month", "category")))
+    joined = counts.filter(F.col("attached_category").isNotNull()).withColumnRenamed("orders", "orders_with_both")
     return joined.select(
         "year_month", "category", "attached_category",
         F.col("orders_with_category").cast("bigint"),
