@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import simhash, substring_dedup
+from storelens.llm import mixing, resharding, simhash, substring_dedup, weighted_sampling
+from storelens.operators.storage import new_output_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group (its smallest id) of each document."""
     groups = simhash.link_near_duplicates(_documents(spark, data_dir), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted-sampling fingerprint of each document and of an edited version, with
+    the estimated similarity to that version and to the next document."""
+    signed = weighted_sampling.fingerprint_with_edit(_documents(spark, data_dir))
+    return signed.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of the corpus takes from each document, with its
+    source's size and target."""
+    return mixing.words_taken(_documents(spark, data_dir)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document after evening out 24 shards by bytes."""
+    rows = resharding.balanced_shards(_documents(spark, data_dir), 24, new_output_dir(spark, "shards"), ["doc_id"])
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"))
