@@ -7,10 +7,10 @@ conversation, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import mixing, resharding, simhash, substring_dedup, weighted_sampling
+from storelens.llm import decontamination, mixing, resharding, simhash, substring_dedup, toxicity, weighted_sampling
 from storelens.operators.storage import new_output_dir
 
 
@@ -52,3 +52,28 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = resharding.balanced_shards(_documents(spark, data_dir), 24, new_output_dir(spark, "shards"), ["doc_id"])
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _held_out(doc_id: str) -> Column:
+    """Whether labels of a document are kept from training: CRC-32 of its id is 2 modulo 4."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Tagger:
+    """Fit the toxicity tagger to labelled ``docs`` that aren't held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.train(docs, labels.where(~_held_out("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic spans of each document."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    scored = toxicity.score_documents(docs, fit_toxicity(spark, docs, data_dir))
+    return scored.select("row.doc_id", _held_out("row.doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the matching words."""
+    return decontamination.find_benchmark_items(
+        _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -51,9 +51,13 @@ class Words:
     start: np.ndarray
     end: np.ndarray
 
-    def text_of(self) -> np.ndarray:
-        """For each word, the index of its text."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+    def without_tail(self, is_tail: np.ndarray, most: int = 3) -> Words:
+        """The same words less up to ``most`` closing bytes for which ``is_tail`` (a
+        table of 256) holds; one byte stays."""
+        end = self.end.copy()
+        for _ in range(most):
+            end -= (end - self.start > 1) & is_tail[self.data[end - 1]]
+        return Words(self.data, self.first, self.start, end)
 
     def _sums(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = len(data)
@@ -74,13 +78,14 @@ class Words:
 
     def prefix_hashes(self, data: np.ndarray, lengths: list[int]) -> np.ndarray:
         """One row for each length, then one for the whole word; 0 where the
-        word is shorter. ``data`` replaces the bytes (for example folded case)."""
+        word has no more bytes than that. ``data`` replaces the bytes (for example
+        folded case)."""
         sums, inverse = self._sums(data)
         rows = []
         for length in lengths:
             stop = np.minimum(self.start + length, self.end)
             code = mix((sums[stop] - sums[self.start]) * inverse[self.start] + np.uint64(length))
-            rows.append(np.where(self.end - self.start >= length, code, np.uint64(0)))
+            rows.append(np.where(self.end - self.start > length, code, np.uint64(0)))
         rows.append(mix((sums[self.end] - sums[self.start]) * inverse[self.start]))
         return np.stack(rows)
 
