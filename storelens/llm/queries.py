@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, mixing, resharding, simhash, substring_dedup, toxicity, weighted_sampling
+from storelens.llm import (chat, decontamination, mixing, pii, resharding, simhash, substring_dedup, toxicity, warc,
+                           weighted_sampling)
 from storelens.operators.storage import new_output_dir
 
 
@@ -77,3 +78,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the matching words."""
     return decontamination.find_benchmark_items(
         _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digest of conversations (``conv_id``, ``turn``, ``role``, ``text``) after they have
+    been formatted and read back."""
+    parts = F.array(F.struct(F.lit("text").alias("type"), F.col("text"), F.lit(None).cast("string").alias("ref"),
+                             F.lit(None).cast("long").alias("units")))
+    back = chat.read_back(chat.format_conversations(turns.select("conv_id", "turn", "role", parts.alias("parts"))))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page after a trip through WARC archives: size, digest and record type."""
+    folder = new_output_dir(spark, "warc")
+    archives = warc.write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return warc.page_records(spark, archives, folder)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and a digest of the spans that
+    strict patterns find, and all spans as ``kind:start:end``."""
+    found = pii.find_personal_data(_documents(spark, data_dir))
+    line = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("found", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in pii.KINDS],
+        F.sha2(line(base), 256).alias("base_sha256"), line(F.col("found")).alias("spans"))
