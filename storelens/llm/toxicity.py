@@ -124,8 +124,12 @@ def _token_chances(features: np.ndarray, first: np.ndarray, tagger: Tagger) -> n
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
     """Fit the tagger to labelled texts. Without examples of both labels every text
     scores the share of toxic ones."""
-    words = text_arrays.words_of(texts)
-    features, first = token_features(words), words.first
+    rows, counts = [np.zeros((len(PREFIXES) + 1, 0), dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+    for batch in text_arrays.chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        words = text_arrays.words_of(batch.column("text"))
+        rows.append(token_features(words))
+        counts.append(np.diff(words.first))
+    features, first = np.concatenate(rows, axis=1), np.cumsum(np.concatenate(counts))
     labels = _label_tokens(features, first, toxic)
     tagger = Tagger(np.zeros(1 << BUCKET_BITS), np.zeros((2, 2)), np.zeros(4))
     base = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
