@@ -36,8 +36,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted-sampling fingerprint of each document and of an edited version, with
     the estimated similarity to that version and to the next document."""
-    signed = weighted_sampling.fingerprint_with_edit(_documents(spark, data_dir))
-    return signed.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+    signed = weighted_sampling.fingerprint_with_edit(
+        _documents(spark, data_dir), edited=lambda text: F.sha2(text, 256))
+    return signed.select("doc_id", "n_chars", F.col("edited").alias("edited_sha256"), "fingerprint",
                          "edited_fingerprint", "near_edited", "near_next")
 
 

@@ -19,6 +19,8 @@ that of ``ln a``; a draw is then a plain minimum, combined before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,14 +93,16 @@ def _likeness(one: str, other: str, samples: int) -> Column:
     return sum(equal[1:], equal[0]) / F.lit(float(samples))
 
 
-def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
+def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES, edited: Callable[[Column], Column] = lambda text: text
+                          ) -> DataFrame:
     """Fingerprint each text, an edited version of it, and compare with the next text.
 
     The edited version has the last quarter of the characters replaced by the first
     as many of the next document in order of ``doc_id`` (after the last: the first).
     Takes ``doc_id`` and ``text``; returns for each row ``doc_id``, ``n_chars``,
-    ``edited_text``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next`` (estimated similarities, 0 to 1).
+    ``edited`` (the edited text, or what the function ``edited`` makes of it),
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next`` (estimated
+    similarities, 0 to 1).
 
     * A NULL text counts as empty. All texts without words have one fingerprint.
     * Rows with equal ids follow each other in order of a hash of their text; rows
@@ -109,10 +113,10 @@ def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     spans more than a slice.
     """
     n_slices = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    no_id = F.lit(-(1 << 63))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("place_key"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("place_key", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    cuts = sorted(set(texts.approxQuantile("doc_id", [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)))
+    cuts = sorted(set(texts.approxQuantile("place_key", [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)))
     borders = F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>")
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(1, len(cuts).bit_length())))])
     # Binary search for the number of borders at or below the id.
@@ -124,17 +128,17 @@ def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     firsts = sliced.groupBy("slice").agg(F.min("place_key").alias("place_key")).select(
         "place_key", F.coalesce(F.lag("slice").over(Window.orderBy("slice")), F.max("slice").over(every)).alias("before"))
     placed = sliced.join(F.broadcast(firsts), "place_key", "left").select(
-        "doc_id", "text", "place_key", F.explode(F.when(F.col("before").isNull(), F.array(F.struct(
+        "text", "place_key", F.explode(F.when(F.col("before").isNull(), F.array(F.struct(
             F.col("slice"), F.lit(False).alias("guest")))).otherwise(F.array(
                 F.struct(F.col("slice"), F.lit(False).alias("guest")),
                 F.struct(F.col("before").alias("slice"), F.lit(True).alias("guest"))))).alias("at"))
     in_order = Window.partitionBy("slice").orderBy("guest", "place_key", F.xxhash64("text"))
     n_chars = F.length("text")
     part = F.floor(n_chars / 4).cast("int")
-    rows = (placed.select("doc_id", "text", "place_key", "at.slice", "at.guest")
+    rows = (placed.select("text", "place_key", "at.slice", "at.guest")
             .withColumn("following", F.lead("text").over(in_order))
             .withColumn("place", F.row_number().over(in_order))
-            .select("slice", "place", "guest", "doc_id", n_chars.cast("long").alias("n_chars"), "text",
+            .select("slice", "place", "guest", "place_key", n_chars.cast("long").alias("n_chars"), "text",
                     F.concat(F.substring("text", F.lit(1), n_chars - part),
                              F.substring(F.coalesce("following", F.lit("")), F.lit(1), part)).alias("edited")))
 
@@ -145,5 +149,7 @@ def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     signed = signed.select("slice", "place", marks("full").alias("fingerprint"), marks("edited").alias("edited_fingerprint"),
                            _likeness("full", "edited", samples).alias("near_edited"),
                            _likeness("full", "next", samples).alias("near_next"))
-    return (rows.where(~F.col("guest")).select("slice", "place", "doc_id", "n_chars", F.col("edited").alias("edited_text"))
+    # Both sides of this join read one shuffle of the text, as they use the same columns of it.
+    return (rows.where(~F.col("guest")).select("slice", "place", F.nullif("place_key", no_id).alias("doc_id"), "n_chars",
+                                               edited(F.col("edited")).alias("edited"))
             .join(signed, ["slice", "place"]).drop("slice", "place"))
