@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order dates arrive as text: a bare day or a day with a time of day.
-ORDER_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+ORDER_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -56,6 +56,11 @@ def exact_mean(col: Column | str) -> Column:
     return F.try_divide(_as_decimal(F.sum(c), 30, 6), F.count(c))
 
 
+def mean_of_sums(total: str, count: str) -> Column:
+    """:func:`exact_mean` from partial sums and counts of the non-null values."""
+    return F.try_divide(_as_decimal(F.sum(total), 30, 6), F.sum(count))
+
+
 def order_daytime(col: Column | str) -> Column:
     """Parse exported order-date text into a ``timestamp_ntz``.
 

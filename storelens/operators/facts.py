@@ -28,8 +28,9 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame,
     NULL keys never match and every matching pair is kept, so a customer row
     delivered twice counts its orders twice, as the reports define. The join
     is left to the planner: customers grow with the business, so no broadcast
-    is forced; adaptive execution converts it when the side is small and splits
-    the partition of a very large customer.
+    is forced; adaptive execution converts it when the side is small. It splits
+    the partition of a very large customer unless the next step groups by customer;
+    such reports start from :func:`customer_totals`.
     """
     return orders.join(customers.select("customer_id", *customer_cols), "customer_id")
 
@@ -55,16 +56,21 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per matched (customer_id, region, acquisition_channel):
-    ``spend`` (sum of non-null net_amount, NULL if none) and distinct
-    ``orders``."""
-    joined = orders_with_customers(orders.select("order_id", "customer_id", "net_amount"), customers,
-                                   ("region", "acquisition_channel"))
-    return joined.groupBy("customer_id", "region", "acquisition_channel").agg(
-        F.sum("net_amount").alias("spend"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+def customer_totals(orders: DataFrame, customers: DataFrame,
+                    customer_cols: tuple[str, ...] = ("region", "acquisition_channel")) -> DataFrame:
+    """One row per matched (customer_id, *customer_cols): ``spend`` (sum of
+    non-null net_amount, NULL if none) and distinct ``orders``.
+
+    Orders are added up per customer before the join, so a customer with a
+    large share of all orders is one row in it. A customer row that comes
+    several times counts its orders as often, hence the multiplication.
+    """
+    per_customer = orders.groupBy("customer_id").agg(
+        F.sum("net_amount").alias("spend"), F.count_distinct("order_id").alias("orders"))
+    copies = customers.groupBy("customer_id", *customer_cols).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.join(per_customer, "customer_id").select(
+        "customer_id", *customer_cols,
+        (F.col("spend") * F.col("copies").cast("decimal(10,0)")).cast("decimal(28,2)").alias("spend"), "orders")
 
 
 def line_facts(order_items: DataFrame, products: DataFrame, orders: DataFrame,

@@ -43,6 +43,23 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "storelens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def publish_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the only part file of the dataset in ``folder`` to ``target`` in one step.
+
+    Fails if ``target`` exists, so of several writers one succeeds, and a reader
+    sees the whole file or none. Works on any file system that Spark writes to.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    parts = path(folder).getFileSystem(conf).globStatus(path(os.path.join(folder, "part-*")))
+    if len(parts) != 1:
+        raise ValueError(f"{folder} has {len(parts)} part files, not one")
+    path(target).getFileSystem(conf).mkdirs(path(target).getParent())
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).getFileSystem(conf).getUri(), conf)
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    files.rename(parts[0].getPath(), path(target), options)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode(mode).parquet(path)

@@ -3,11 +3,11 @@ channel, retention and purchase rhythm."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import exact_mean, exact_ratio, money, percent
-from storelens.operators.facts import ORDER_TIME, customer_totals, orders_with_customers, with_order_time
+from storelens.operators.facts import ORDER_TIME, customer_totals, with_order_time
 from storelens.operators.ranking import global_rank, previous_in_sequence
 
 SPEND_ORDER_KEYS = ("customer_id", "region", "acquisition_channel")
@@ -106,12 +106,7 @@ def discount_segments(orders: DataFrame, threshold: float = 20) -> DataFrame:
 def customer_value_by_channel(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Observed customer value (a lifetime-value proxy, not a forecast) and
     order frequency per acquisition channel; only customers with orders."""
-    joined = orders_with_customers(orders.select("order_id", "customer_id", "net_amount"), customers,
-                                   ("acquisition_channel",))
-    per_customer = joined.groupBy("customer_id", "acquisition_channel").agg(
-        F.sum("net_amount").alias("spend"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    per_customer = customer_totals(orders, customers, ("acquisition_channel",))
     per_channel = per_customer.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("total_customers"),
         exact_mean("spend").alias("mean_spend"),

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import days_between, exact_mean, exact_ratio, money, order_time_of, percent
+from storelens.functions.columns import days_between, exact_mean, mean_of_sums, money, order_time_of, percent
 from storelens.functions.stats import chi_square_1df_p_udf, normal_p_udf, student_t_p_udf
 from storelens.operators.facts import ORDER_TIME
 
@@ -100,26 +100,36 @@ def ab_comparison(orders: DataFrame, customers: DataFrame, start: str = DEFAULT_
     by_type = sums(typed, ["ab_variant", "customer_type"]).withColumnRenamed("customer_type", "segment")
     both = overall.unionByName(by_type)
 
+    return compare_variant_sums(both, control, treatment)
+
+
+def compare_variant_sums(sums: DataFrame, control: str, treatment: str) -> DataFrame:
+    """Both variants side by side from each one's distinct orders ``n``, revenue ``s``
+    and number of amounts ``k`` per ``segment`` and ``ab_variant``."""
     def pick(col: str, variant: str) -> Column:
         return F.max(F.when(F.col("ab_variant") == variant, F.col(col)))
 
-    seg = both.groupBy("segment").agg(
+    seg = sums.groupBy("segment").agg(
         pick("n", control).alias("control_orders"), pick("s", control).alias("cs"),
         pick("k", control).alias("ck"),
         pick("n", treatment).alias("treatment_orders"), pick("s", treatment).alias("ts"),
         pick("k", treatment).alias("tk"),
     )
-    # Mean difference ts/tk - cs/ck and lift over cs/ck, as exact ratios of
-    # two-decimal sums and counts rather than of already divided means.
-    cross = F.col("ts") * F.col("ck") - F.col("cs") * F.col("tk")
+    # Means first, with 12 decimals: products of sums and counts would overflow
+    # for large experiments.
+    def mean(total: str, count: str) -> Column:
+        return F.try_divide(F.col(total).cast("decimal(28,2)"), F.col(count).cast("decimal(20,0)")).cast("decimal(26,12)")
+
+    control_mean, treatment_mean = mean("cs", "ck"), mean("ts", "tk")
+    difference = (treatment_mean - control_mean).cast("decimal(26,12)")
     order = F.when(F.col("segment") == "All", 0).when(F.col("segment") == "New", 1).otherwise(2)
     return seg.select(
         "segment", "control_orders",
-        money(exact_ratio(F.col("cs"), F.col("ck"))).alias("control_aov"),
+        money(control_mean).alias("control_aov"),
         "treatment_orders",
-        money(exact_ratio(F.col("ts"), F.col("tk"))).alias("treatment_aov"),
-        money(exact_ratio(cross, F.col("tk") * F.col("ck"))).alias("aov_difference"),
-        money(percent(cross, F.col("tk") * F.col("cs"))).alias("aov_lift_pct"),
+        money(treatment_mean).alias("treatment_aov"),
+        money(difference).alias("aov_difference"),
+        money(F.try_divide(difference * F.lit(100).cast("decimal(3,0)"), control_mean)).alias("aov_lift_pct"),
     ).orderBy(order)
 
 
@@ -339,16 +349,22 @@ def ab_guardrail_metrics(orders: DataFrame, order_changes: DataFrame, start: str
         F.max(F.col("reason") == reason).alias(reason) for reason in GUARDRAIL_REASONS])
     rows = experiment_rows(orders, start, variants).select(
         "order_id", "ab_variant", "net_amount", "discount_pct", "is_returned")
-    joined = rows.join(flags, "order_id", "left")
+    # One row per order and variant first, so that orders are counted without
+    # copying every row for each distinct count.
+    returned = F.col("is_returned") == 1
+    per_order = rows.groupBy("order_id", "ab_variant").agg(
+        F.sum("net_amount").alias("amount"), F.count("net_amount").alias("amounts"),
+        F.sum("discount_pct").alias("discount"), F.count("discount_pct").alias("discounts"),
+        F.max(returned).alias("returned")).join(flags, "order_id", "left")
 
     def orders_where(cond: Column) -> Column:
-        return F.count_distinct(F.when(cond, F.col("order_id")))
+        return F.count(F.when(cond, F.col("order_id")))
 
-    agg = joined.groupBy("ab_variant").agg(
-        F.count_distinct("order_id").alias("orders"),
-        exact_mean("net_amount").alias("aov"),
-        orders_where(F.col("is_returned") == 1).alias("returned"),
-        exact_mean("discount_pct").alias("discount"),
+    agg = per_order.groupBy("ab_variant").agg(
+        F.count("order_id").alias("orders"),
+        mean_of_sums("amount", "amounts").alias("aov"),
+        orders_where(F.col("returned")).alias("returned"),
+        mean_of_sums("discount", "discounts").alias("discount"),
         *[orders_where(F.col(reason)).alias(reason) for reason in GUARDRAIL_REASONS],
     )
     return agg.select(

@@ -24,6 +24,7 @@ from storelens.operators.snapshot import (
     snapshot_quarantine,
     unknown_order_changes,
 )
+from storelens.operators.storage import publish_file
 from storelens.sources.schemas import RAW_SCHEMAS, TABLE_NAMES
 from storelens.sources.tables import normalize_columns, read_raw
 
@@ -79,7 +80,7 @@ def write_orders_snapshot(orders: DataFrame, output_dir: str) -> DataFrame:
     snap_path = os.path.join(output_dir, "orders_snapshot")
     orders_snapshot(orders).write.mode("errorifexists").parquet(snap_path)
     snapshot_quarantine(orders).write.mode("errorifexists").parquet(os.path.join(output_dir, "quarantine"))
-    return orders.sparkSession.read.parquet(snap_path)
+    return orders.sparkSession.read.parquet(snap_path).orderBy("order_id")
 
 
 def order_changes_upsert(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def write_order_changes_upsert(orders: DataFrame, changes: DataFrame, output_dir
     apply_changes(snap, changes).write.mode("errorifexists").parquet(table_path)
     unknown_order_changes(snap, changes).write.mode("errorifexists").parquet(
         os.path.join(output_dir, "quarantine"))
-    return orders.sparkSession.read.parquet(table_path)
+    return orders.sparkSession.read.parquet(table_path).orderBy("order_id")
 
 
 _COMMIT_SCHEMA = T.StructType([
@@ -110,7 +111,7 @@ class IncrementalOrderIngest:
     """Run-by-run loading of newly landed order rows into the snapshot.
 
     State under ``state_dir``: ``summary/<attempt>/`` holds a delivery summary
-    written by one run attempt, and ``commits/<n>/`` records the n-th committed
+    written by one run attempt, and ``commits/<n>.json`` records the n-th committed
     run: its high-water mark (the cutoff) and the list of summaries that
     together hold every committed row. A run reads the last commit, summarises
     only the rows with ``mark < ingested_at <= cutoff``, writes that summary to
@@ -135,7 +136,7 @@ class IncrementalOrderIngest:
         """The latest commit record, read with Spark so any shared file
         system works; None before the first commit."""
         try:
-            records = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commit_dir, "*"))
+            records = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commit_dir, "*.json"))
             row = records.orderBy(F.desc("number")).first()
         except AnalysisException:
             return None
@@ -171,15 +172,17 @@ class IncrementalOrderIngest:
         return [*previous, path]
 
     def commit(self, summary_paths: list[str], cutoff: str, columns: list[str]) -> dict:
-        """Record the run after its data. The record is a one-row JSON table
-        under ``commits/<n>``; writing an existing number fails, so two
-        concurrent runs cannot both commit the same step."""
+        """Record the run after its data. The record is written to a fresh
+        attempt folder and then moved to ``commits/<n>.json`` in one step. The move
+        fails if that record exists, so two concurrent runs cannot both commit the
+        same step, and what a stopped run leaves behind blocks no later one."""
         commit = self.last_commit()
         number = 0 if commit is None else commit["number"] + 1
         record = {"number": number, "high_water_mark": cutoff, "summary_paths": json.dumps(summary_paths),
                   "columns": json.dumps(columns)}
-        self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self.commit_dir, str(number)))
+        attempt = os.path.join(self.state_dir, "attempts", uuid.uuid4().hex)
+        self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.json(attempt)
+        publish_file(self.spark, attempt, os.path.join(self.commit_dir, f"{number}.json"))
         record["columns"] = columns
         record["summary_paths"] = summary_paths
         return record

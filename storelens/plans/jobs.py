@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.operators.storage import publish_file
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
 from storelens.plans import marketing as mkt
@@ -79,6 +80,10 @@ def extract_frames(tables: StoreTables) -> dict[str, DataFrame]:
     return {fname: frames[name] for fname, name in EXTRACT_FILES.items()}
 
 
+# These have a row for each customer or order line, so one task can't write them.
+GROWING_EXTRACTS = ("tableau_a3_customer_pareto.csv", "tableau_a8_category_interactive.csv")
+
+
 def for_csv(df: DataFrame) -> DataFrame:
     """Money and percentages as ``decimal(38,2)`` so they print with two
     decimals and never in exponent form."""
@@ -89,16 +94,19 @@ def for_csv(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
     """Header row, double-quote quoting and escaping, values written as they
-    are (no trimming). A bounded result is one
-    ordered part; the order-line extract keeps its partitions, written in
-    sort order."""
+    are (no trimming). A bounded result is one file at ``path``; others are a
+    dataset in a folder of that name, with part files in sort order."""
     out = for_csv(df)
+    target = path
     if single_file:
+        path = os.path.join(os.path.dirname(path), "_parts", os.path.basename(path))
         out = out.coalesce(1)
     # Spark trims values when writing CSV unless told not to; text such as
     # 'North America ' must keep its spaces.
     (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    if single_file:
+        publish_file(df.sparkSession, path, target)
 
 
 def dashboard_extract_export(spark: SparkSession, tables: StoreTables, output_dir: str,
@@ -122,6 +130,6 @@ def dashboard_extract_export(spark: SparkSession, tables: StoreTables, output_di
     counts = []
     for fname, df in extract_frames(tables).items():
         path = os.path.join(output_dir, fname)
-        write_csv(df, path, single_file=fname != "tableau_a8_category_interactive.csv")
+        write_csv(df, path, single_file=fname not in GROWING_EXTRACTS)
         counts.append(_count_written(spark, "file_name", fname, path, "csv"))
     return reduce(DataFrame.unionByName, counts).orderBy("file_name")

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import exact_mean, money, order_time_of, percent, year_month
+from storelens.functions.columns import mean_of_sums, money, order_time_of, percent, year_month
 from storelens.operators.facts import line_facts, orders_with_customers
 
 
 def _category_measures(lines: DataFrame) -> DataFrame:
     """Line revenue, mean margin and order return rate per category."""
-    agg = lines.groupBy("category").agg(
-        F.sum("line_total").alias("revenue"),
-        exact_mean("margin_pct").alias("margin"),
-        F.count_distinct(F.when(F.col("is_returned") == 1, F.col("order_id"))).alias("returned"),
-        F.count_distinct("order_id").alias("orders"),
+    # The lines are partitioned by order already: one row for each order and
+    # category needs no shuffle of lines, and orders are then plain counts.
+    per_order = lines.groupBy("order_id", "category").agg(
+        F.sum("line_total").alias("revenue"), F.sum("margin_pct").alias("margin"),
+        F.count("margin_pct").alias("margins"), F.max(F.col("is_returned") == 1).alias("returned"))
+    agg = per_order.groupBy("category").agg(
+        F.sum("revenue").alias("revenue"),
+        mean_of_sums("margin", "margins").alias("margin"),
+        F.count(F.when(F.col("returned"), F.col("order_id"))).alias("returned"),
+        F.count("order_id").alias("orders"),
     )
     return agg.select(
         "category",
@@ -117,9 +122,11 @@ def product_return_rate(order_items: DataFrame, orders: DataFrame, products: Dat
     """Return rate per product among products with at least ``min_orders``
     distinct orders, highest rate first."""
     lines = line_facts(order_items, products, orders)
-    agg = lines.groupBy("product_id", "category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(F.col("is_returned") == 1, F.col("order_id"))).alias("returned_orders"),
+    per_order = lines.groupBy("order_id", "product_id", "category").agg(
+        F.max(F.col("is_returned") == 1).alias("returned"))
+    agg = per_order.groupBy("product_id", "category").agg(
+        F.count("order_id").alias("orders"),
+        F.count(F.when(F.col("returned"), F.col("order_id"))).alias("returned_orders"),
     ).filter(F.col("orders") >= min_orders)
     return agg.select(
         "product_id", "category", "orders", "returned_orders",

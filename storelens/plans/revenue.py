@@ -45,18 +45,25 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("year_month"))
 
 
-def monthly_revenue_check(orders: DataFrame) -> DataFrame:
+def monthly_revenue_check(orders: DataFrame, expected: dict | None = None) -> DataFrame:
     """Control totals of the monthly series, one row: number of months (the
     NULL month included), total revenue from unrounded monthly sums, summed
-    monthly order counts and the first and last non-null month."""
+    monthly order counts and the first and last non-null month.
+
+    With ``expected`` totals (column -> value) the check runs at once and raises
+    ``ValueError`` with all differences, if there are any."""
     m = monthly_totals(orders)
-    return m.agg(
+    check = m.agg(
         F.count(F.lit(1)).alias("total_months"),
         money(F.sum("revenue")).alias("total_net_revenue"),
         F.sum("orders").cast("bigint").alias("total_orders"),
         F.min("year_month").alias("first_month"),
         F.max("year_month").alias("last_month"),
     )
+    problems = control_total_mismatches(check.first(), expected) if expected else []
+    if problems:
+        raise ValueError("monthly control check failed: " + "; ".join(problems))
+    return check
 
 
 def control_total_mismatches(check_row, expected: dict) -> list[str]:

@@ -8,8 +8,9 @@ analysis as a lazy DataFrame with the library's default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storelens.operators.storage import new_output_dir
+from storelens.operators.storage import new_output_dir, write_table
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
 from storelens.plans import approx, ingest, jobs, models, quality
@@ -136,8 +137,11 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the detail as a table under the session's checkpoint folder."""
     t = load_tables(spark, data_dir)
-    return prod.order_line_detail(t.order_items, t.products, t.orders, t.customers)
+    detail = prod.order_line_detail(t.order_items, t.products, t.orders, t.customers)
+    written = write_table(detail, new_output_dir(spark, "order_line_detail"))
+    return written.orderBy(F.asc_nulls_first("order_date"), "item_id")
 
 
 def category_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,12 +264,14 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.orders_snapshot_dedup(load_tables(spark, data_dir).orders)
+    """Writes the snapshot and its quarantine under the session's checkpoint folder."""
+    return ingest.write_orders_snapshot(load_tables(spark, data_dir).orders, new_output_dir(spark, "orders_snapshot"))
 
 
 def order_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the order table and its quarantine under the session's checkpoint folder."""
     t = load_tables(spark, data_dir)
-    return ingest.order_changes_upsert(t.orders, t.order_changes)
+    return ingest.write_order_changes_upsert(t.orders, t.order_changes, new_output_dir(spark, "orders_current"))
 
 
 def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
 def test_experiment_filter_reaches_the_scan(spark, tiny_dir):
     text = plan_text(reports.ab_overall(spark, tiny_dir))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
-    assert "In(ab_variant" in scan or "ab_variant" in scan.split("PushedFilters")[1]
+    assert "In(ab_variant" in scan.split("PushedFilters")[1].split("ReadSchema")[0]
 
 
 def test_churn_flags_need_no_sort_over_customer_orders(spark, tiny_dir):
