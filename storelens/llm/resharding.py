@@ -61,7 +61,7 @@ def write_layout(docs: DataFrame, folder: str, n_shards: int) -> Layout:
     rows = rows.withColumn("in_shard", F.col("home")).withColumn("part", (F.col("block") / (BLOCKS // PARTS)).cast("int"))
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows.repartition(n_tasks, "in_shard", "part").write.partitionBy("in_shard", "part").parquet(folder)
-    written = docs.sparkSession.read.parquet(folder).select("in_shard", "part").distinct().collect()
+    written = docs.sparkSession.read.schema("in_shard int, part int").parquet(folder).distinct().collect()
     return Layout({(r["in_shard"], r["part"]): f"{folder}/in_shard={r['in_shard']}/part={r['part']}" for r in written})
 
 
