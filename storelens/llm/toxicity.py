@@ -17,7 +17,7 @@ Scoring reads nothing but the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ from storelens.llm import text_arrays
 CHAIN = 32
 PREFIXES = [4, 5, 6, 7, 8, 9]
 BUCKET_BITS = 18
+CLEAN_CHAINS = 6
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -86,18 +87,18 @@ def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray) -> tuple[
     return (both[:, 1] / both.sum(axis=1)).T, pairs
 
 
-def _label_tokens(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Tokens of toxic documents that have a telling feature."""
-    document = np.repeat(np.arange(len(toxic)), np.diff(first))
+def _telling_features(parts: Iterable[tuple], toxic: np.ndarray) -> np.ndarray:
+    """Which features stand in many toxic documents and in hardly any other."""
     hits = np.zeros((2, 1 << BUCKET_BITS))
-    for row in features:
-        once = np.unique(document.astype(np.int64) << BUCKET_BITS | row)
-        np.add.at(hits, (toxic[once >> BUCKET_BITS].astype(int), once & ((1 << BUCKET_BITS) - 1)), 1)
+    for features, first, is_toxic in parts:
+        document = np.repeat(np.arange(len(is_toxic)), np.diff(first))
+        for row in features:
+            once = np.unique(document << BUCKET_BITS | row)
+            np.add.at(hits, (is_toxic[once >> BUCKET_BITS].astype(int), once & ((1 << BUCKET_BITS) - 1)), 1)
     n_toxic, n_clean = max(1, toxic.sum()), max(1, (~toxic).sum())
-    common = hits[1] >= 2 + 0.02 * n_toxic
-    telling = common & (hits[1] / n_toxic > 12 * (hits[0] + 0.5) / n_clean)
+    telling = (hits[1] >= 2 + 0.02 * n_toxic) & (hits[1] / n_toxic > 12 * (hits[0] + 0.5) / n_clean)
     telling[0] = False
-    return telling[features].any(axis=0) & toxic[document]
+    return telling
 
 
 def _document_facts(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -111,12 +112,20 @@ def _document_facts(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(n)), np.log1p(np.maximum(total, 0)), most, np.sqrt(np.maximum(total, 0) / np.maximum(n, 1))], axis=1)
 
 
+def _weigh(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each token's sum of feature weights."""
+    score = np.zeros(features.shape[1])
+    for row in features:
+        score += weights[row]
+    return score
+
+
 def _token_chances(features: np.ndarray, first: np.ndarray, tagger: Tagger) -> np.ndarray:
     at, _ = _chains(first)
     inside = at >= 0
     chance = np.zeros(features.shape[1])
     if len(at):
-        score = tagger.feature[features].sum(axis=0)
+        score = _weigh(tagger.feature, features)
         chance[at[inside]] = marginals(np.where(inside, score[at], 0.0), inside, tagger.step)[0][inside]
     return chance
 
@@ -124,27 +133,29 @@ def _token_chances(features: np.ndarray, first: np.ndarray, tagger: Tagger) -> n
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
     """Fit the tagger to labelled texts. Without examples of both labels every text
     scores the share of toxic ones."""
-    rows, counts = [np.zeros((len(PREFIXES) + 1, 0), dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-    for batch in text_arrays.chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-        words = text_arrays.words_of(batch.column("text"))
-        rows.append(token_features(words))
-        counts.append(np.diff(words.first))
-    features, first = np.concatenate(rows, axis=1), np.cumsum(np.concatenate(counts))
-    labels = _label_tokens(features, first, toxic)
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Token features a chunk of texts at a time; only chosen chains are kept."""
+        whole = pa.RecordBatch.from_arrays([texts, pa.array(toxic)], ["text", "toxic"])
+        for batch in text_arrays.chunks(whole, "text", 1 << 20):
+            words = text_arrays.words_of(batch.column("text"))
+            yield token_features(words), words.first, batch.column("toxic").to_numpy(zero_copy_only=False)
+
     tagger = Tagger(np.zeros(1 << BUCKET_BITS), np.zeros((2, 2)), np.zeros(4))
     base = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
     tagger.document[0] = np.log(base / (1 - base))
-    if not labels.any() or toxic.all():
+    telling = _telling_features(parts(), toxic)
+    if not telling.any() or toxic.all():
         return tagger
 
-    at, _ = _chains(first)
-    some = (labels[at] & (at >= 0)).any(axis=1)
-    rest = np.flatnonzero(~some)
-    rest = rest[np.random.default_rng(3).permutation(len(rest))[:2 * int(some.sum()) + 500]]
-    at = at[np.concatenate((np.flatnonzero(some), rest))]
-    inside = at >= 0
-    tags = labels[at] & inside
-    mine = features[:, at[inside]]
+    chosen, rng = [], np.random.default_rng(3)
+    for features, first, is_toxic in parts():
+        labels = np.repeat(is_toxic, np.diff(first)) & np.any([telling[row] for row in features], axis=0)
+        at, _ = _chains(first)
+        # Chains with a toxic token, and about one in CLEAN_CHAINS of the others.
+        at = at[(labels[at] & (at >= 0)).any(axis=1) | (rng.random(len(at)) < 1 / CLEAN_CHAINS)]
+        chosen.append((at >= 0, labels[at] & (at >= 0), features[:, at[at >= 0]]))
+    inside, tags = (np.concatenate([c[i] for c in chosen]) for i in (0, 1))
+    mine = np.concatenate([c[2] for c in chosen], axis=1)
     seen = np.zeros((2, 2))
     for i in range(2):
         for j in range(2):
@@ -153,8 +164,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
     size = len(tagger.feature)
     weights, speed, mean = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
     for turn in range(1, rounds + 1):
-        score = np.zeros(at.shape)
-        score[inside] = weights[:size][mine].sum(axis=0)
+        score = np.zeros(inside.shape)
+        score[inside] = _weigh(weights[:size], mine)
         chance, pairs = marginals(score, inside, weights[size:].reshape(2, 2))
         short = (tags - chance)[inside]
         slope = np.concatenate((sum(np.bincount(row, short, size) for row in mine), (seen - pairs).ravel())) - 0.05 * weights
@@ -163,7 +174,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
         weights += 0.2 * (mean / (1 - 0.9**turn)) / (np.sqrt(speed / (1 - 0.99**turn)) + 1e-3)
     tagger.feature, tagger.step = weights[:size], weights[size:].reshape(2, 2)
 
-    facts = _document_facts(_token_chances(features, first, tagger), first)
+    facts = np.concatenate([_document_facts(_token_chances(features, first, tagger), first) for features, first, _ in parts()])
     for _ in range(25):
         p = 1 / (1 + np.exp(-facts @ tagger.document))
         curve = (facts * (p * (1 - p))[:, None]).T @ facts + 0.5 * np.eye(4)
