@@ -66,9 +66,10 @@ def approx_top_products(order_items: DataFrame, min_share: float = 0.01) -> Data
     """
     counts = order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
     total = counts.agg(F.sum("approx_lines")).scalar()
-    return counts.filter(F.col("product_id").isNotNull()
-                         & (F.col("approx_lines") >= total * F.lit(min_share))).orderBy(
-        F.desc("approx_lines"), "product_id")
+    # One condition on both columns stays above the aggregate, so the counts for the
+    # total and for the result are the same plan and the lines are read once.
+    frequent = F.when(F.col("approx_lines") >= total * F.lit(min_share), F.col("product_id"))
+    return counts.filter(frequent.isNotNull()).orderBy(F.desc("approx_lines"), "product_id")
 
 
 def sampled_orders(orders: DataFrame, fraction: float, seed: int = 7) -> DataFrame:

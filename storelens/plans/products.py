@@ -9,20 +9,31 @@ from storelens.functions.columns import mean_of_sums, money, order_time_of, perc
 from storelens.operators.facts import line_facts, orders_with_customers
 
 
-def _category_measures(lines: DataFrame) -> DataFrame:
-    """Line revenue, mean margin and order return rate per category."""
-    # The lines are partitioned by order already: one row for each order and
-    # category needs no shuffle of lines, and orders are then plain counts.
-    per_order = lines.groupBy("order_id", "category").agg(
+def order_categories(lines: DataFrame) -> DataFrame:
+    """One row for each order and category, with sums over its lines.
+
+    Joined lines are partitioned by order already, so this needs no shuffle of
+    lines, and the orders of a category are then plain counts.
+    """
+    return lines.groupBy("order_id", "category").agg(
         F.sum("line_total").alias("revenue"), F.sum("margin_pct").alias("margin"),
         F.count("margin_pct").alias("margins"), F.max(F.col("is_returned") == 1).alias("returned"))
-    agg = per_order.groupBy("category").agg(
+
+
+def category_totals(per_order: DataFrame) -> DataFrame:
+    """Unrounded revenue, mean margin, orders and returned orders per category,
+    from :func:`order_categories`."""
+    return per_order.groupBy("category").agg(
         F.sum("revenue").alias("revenue"),
         mean_of_sums("margin", "margins").alias("margin"),
         F.count(F.when(F.col("returned"), F.col("order_id"))).alias("returned"),
         F.count("order_id").alias("orders"),
     )
-    return agg.select(
+
+
+def category_report(totals: DataFrame) -> DataFrame:
+    """Line revenue, mean margin and order return rate per category, rounded."""
+    return totals.select(
         "category",
         money("revenue").alias("total_revenue"),
         money("margin").alias("average_margin_pct"),
@@ -34,7 +45,7 @@ def category_performance(order_items: DataFrame, products: DataFrame, orders: Da
     """Line revenue, unweighted mean margin of sold lines and the share of
     returned orders per product category. An order counts once in each
     category it touches; sorted by revenue, highest first."""
-    return _category_measures(line_facts(order_items, products, orders))
+    return category_report(category_totals(order_categories(line_facts(order_items, products, orders))))
 
 
 def order_line_detail(order_items: DataFrame, products: DataFrame, orders: DataFrame,
@@ -66,7 +77,7 @@ def category_slice(detail: DataFrame, years=None, months=None, regions=None, cha
                             ("sales_channel", channels), ("device", devices)):
         if allowed is not None:
             rows = rows.filter(F.col(column).isin(list(allowed)))
-    return _category_measures(rows)
+    return category_report(category_totals(order_categories(rows)))
 
 
 def category_monthly_trend(order_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -77,19 +88,13 @@ def category_monthly_trend(order_items: DataFrame, products: DataFrame, orders:
         "order_id", year_month(order_time_of(orders, "order_date")).alias("year_month")),
         order_cols=("year_month",))
     lines = lines.filter(F.col("year_month").isNotNull())
-    cm = lines.groupBy("category", "year_month").agg(
-        F.sum("line_total").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-    )
-    month_start = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
-    following = F.date_format(F.add_months(month_start, 1), "yyyy-MM")
-    # Each month's revenue, keyed by the month it precedes.
-    prev = cm.select(F.col("category").alias("p_category"), following.alias("p_month"),
-                     F.col("revenue").alias("previous"))
-    joined = cm.join(prev, F.col("category").eqNullSafe(F.col("p_category"))
-                     & (F.col("year_month") == F.col("p_month")), "left")
+    cm = lines.groupBy("order_id", "category", "year_month").agg(F.sum("line_total").alias("revenue")).groupBy(
+        "category", "year_month").agg(F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders"))
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), -1), "yyyy-MM")
+    by_month = Window.partitionBy("category").orderBy("year_month")
+    previous = F.when(F.lag("year_month").over(by_month) == month_before, F.lag("revenue").over(by_month))
     change = percent(F.col("revenue") - F.col("previous"), F.col("previous"))
-    return joined.select(
+    return cm.withColumn("previous", previous).select(
         "category", "year_month",
         money("revenue").alias("line_revenue"),
         "orders",

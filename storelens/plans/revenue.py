@@ -216,6 +216,29 @@ def discount_return_rate(orders: DataFrame) -> DataFrame:
     ).orderBy("discount_band")
 
 
+def regional_discount_response(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Average order value and return rate per customer region, stored order year
+    and discount band, to see where discounts pay.
+
+    Joined rows as in :func:`revenue_by_region_year`; returned orders stay in the
+    revenue, and an order id on rows of two bands counts in both.
+    """
+    group = ("region", "order_year", "discount_band")
+    banded = orders.select("order_id", "customer_id", "order_year", "net_amount", "is_returned",
+                           discount_band(F.col("discount_pct")).alias("discount_band"))
+    per_order = orders_with_customers(banded, customers).groupBy("order_id", *group).agg(
+        F.sum("net_amount").alias("revenue"), F.max(F.col("is_returned") == 1).alias("returned"))
+    agg = per_order.groupBy(*group).agg(
+        F.count("order_id").alias("total_orders"), F.sum("revenue").alias("revenue"),
+        F.count(F.when(F.col("returned"), F.col("order_id"))).alias("returned_orders"))
+    return agg.select(
+        *group, "total_orders",
+        money("revenue").alias("total_net_revenue"),
+        money(exact_ratio(F.col("revenue"), F.col("total_orders"))).alias("average_order_value"),
+        money(percent(F.col("returned_orders"), F.col("total_orders"))).alias("return_rate_pct"),
+    ).orderBy(F.asc_nulls_first("region"), F.asc_nulls_first("order_year"), "discount_band")
+
+
 def late_arrival_profile(orders: DataFrame) -> DataFrame:
     """How late order rows land after their order day, per order month.
 

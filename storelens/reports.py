@@ -57,6 +57,11 @@ def device_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.device_channel_summary(load_tables(spark, data_dir).orders)
 
 
+def regional_discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return rev.regional_discount_response(t.orders, t.customers)
+
+
 def discount_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.discount_return_rate(load_tables(spark, data_dir).orders)
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # ones; large enough to keep task overhead low, small enough to sort in memory.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
+# Streaming distinct counts keep state for every order; RocksDB holds it on disk.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
                            minimum: int = 200) -> int:
@@ -42,6 +45,7 @@ def build_session(app_name: str = "storelens", master: str | None = None,
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

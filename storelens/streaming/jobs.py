@@ -26,6 +26,7 @@ from storelens.functions.columns import (
     order_daytime,
     year_month,
 )
+from storelens.operators.facts import line_facts
 from storelens.operators.snapshot import (
     apply_change_summary,
     change_summary,
@@ -34,12 +35,15 @@ from storelens.operators.snapshot import (
     unknown_order_changes,
 )
 from storelens.plans.experiments import DEFAULT_START
-from storelens.plans.products import category_performance
+from storelens.plans.products import category_report, category_totals, order_categories
 from storelens.sources.schemas import RAW_SCHEMAS
 
+# Bounds a batch after a long stop, yet lets it use the whole cluster.
+FILES_PER_TRIGGER = 1000
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Files of raw ``table`` rows landing under ``landing_dir``, as a stream
     read with the table's declared schema, oldest files first."""
     return (
@@ -65,7 +69,7 @@ def _overwrite(path: str):
 
 
 def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Monthly revenue, distinct orders and average order value, kept current.
 
     Revenue sums every row; the distinct order count adds one for the first
@@ -96,7 +100,7 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str
 
 def start_ab_monitor(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                      start: str = DEFAULT_START, variants=("A", "B"), available_now: bool = True,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Per-variant experiment orders, customers, revenue and row-mean order
     value, kept current; distinct counts come from streaming deduplication of
     (variant, order) and (variant, customer) pairs."""
@@ -134,7 +138,7 @@ def start_ab_monitor(spark: SparkSession, landing_dir: str, output_dir: str, che
 
 
 def start_late_order_counts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Rows landed per landing day, of which more than a day after their order
     day-time and without a valid order day."""
     raw = landed_stream(spark, landing_dir, "store_orders", max_files_per_trigger)
@@ -162,12 +166,16 @@ def _change_paths(output_dir: str) -> tuple[str, str, str]:
 def current_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The order table as of the last merged batch: the snapshot with the
     latest change of every order applied (merge on read of the batch logs)."""
-    snap_path, changes_path, _ = _change_paths(output_dir)
-    snapshot = spark.read.parquet(snap_path)
+    snapshot = spark.read.parquet(_change_paths(output_dir)[0])
+    return apply_change_summary(snapshot, _logged_changes(spark, output_dir))
+
+
+def _logged_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest changes of each order over all merged batches."""
+    changes_path = _change_paths(output_dir)[1]
     if not _table_exists(spark, changes_path):
-        return apply_change_summary(snapshot, _empty_change_summary(spark))
-    logged = spark.read.parquet(changes_path).drop("batch_id")
-    return apply_change_summary(snapshot, combine_change_summaries(logged))
+        return _empty_change_summary(spark)
+    return combine_change_summaries(spark.read.parquet(changes_path).drop("batch_id"))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -205,7 +213,7 @@ def prepare_order_table(orders: DataFrame, output_dir: str) -> None:
 
 def start_order_changes_upsert(spark: SparkSession, orders: DataFrame, landing_dir: str, output_dir: str,
                                checkpoint_dir: str, available_now: bool = True,
-                               max_files_per_trigger: int = 1) -> StreamingQuery:
+                               max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Merge the order change feed into the order table, batch by batch.
 
     Every batch appends its per-order change summary (latest non-null field
@@ -226,21 +234,37 @@ def start_order_changes_upsert(spark: SparkSession, orders: DataFrame, landing_d
 
 def start_category_return_rate(spark: SparkSession, orders: DataFrame, order_items: DataFrame,
                                products: DataFrame, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                               available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                               available_now: bool = True, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Category revenue, margin and return rate kept current while return and
-    cancellation changes stream in: each batch is merged as in
-    :func:`start_order_changes_upsert`, then the category report is
-    recomputed over the current order table and written to
-    ``<output_dir>/current``."""
+    cancellation changes stream in, in ``<output_dir>/current``.
+
+    Changes alter neither the lines of an order nor their revenue and margin. So
+    the order lines are joined and added up once, when the job first starts. Each
+    batch is merged as in :func:`start_order_changes_upsert`; then only the changed
+    orders are looked up in the table of orders and categories, to correct the
+    number of returned orders. Computed from the logged changes as a whole, the
+    correction is the same after a replayed batch."""
     prepare_order_table(orders, output_dir)
+    per_order_path, totals_path = (os.path.join(output_dir, name) for name in ("order_categories", "category_totals"))
+    if not _table_exists(spark, per_order_path):
+        snapshot = spark.read.parquet(_change_paths(output_dir)[0])
+        order_categories(line_facts(order_items, products, snapshot)).write.parquet(per_order_path)
+    if not _table_exists(spark, totals_path):
+        category_totals(spark.read.parquet(per_order_path)).write.parquet(totals_path)
     changes = landed_stream(spark, landing_dir, "order_changes", max_files_per_trigger)
     out = os.path.join(output_dir, "current")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _merge_changes_batch(spark, output_dir, batch, batch_id)
-        table = current_orders(spark, output_dir)
-        report = category_performance(order_items, products, table).coalesce(1)
-        report.write.mode("overwrite").parquet(out)
+        changed = _logged_changes(spark, output_dir).filter("ret IS NOT NULL").select(
+            "order_id", (F.col("ret.v") == 1).cast("int").alias("now"))
+        before = F.coalesce(F.col("returned"), F.lit(False)).cast("int")
+        moved = spark.read.parquet(per_order_path).join(changed, "order_id").groupBy(
+            F.col("category").alias("_category")).agg(F.sum(F.col("now") - before).alias("moved"))
+        totals = spark.read.parquet(totals_path).join(moved, F.col("category").eqNullSafe(F.col("_category")), "left")
+        report = category_report(totals.withColumn(
+            "returned", F.col("returned") + F.coalesce("moved", F.lit(0))))
+        report.coalesce(1).write.mode("overwrite").parquet(out)
 
     return _start(changes, sink, checkpoint_dir, "append", available_now, "category_return_rate")
 

@@ -49,6 +49,18 @@ def test_experiment_filter_reaches_the_scan(spark, tiny_dir):
     assert "In(ab_variant" in scan.split("PushedFilters")[1].split("ReadSchema")[0]
 
 
+@pytest.mark.parametrize("name, table, scans", [
+    ("approx_top_products", "order_items", 1), ("category_monthly_trend", "store_orders", 1),
+    ("category_monthly_trend", "order_items", 1), ("referential_integrity_audit", "order_items", 2)])
+def test_tables_are_read_once_per_use(spark, tiny_dir, name, table, scans):
+    df = getattr(reports, name)(spark, tiny_dir)
+    df.collect()
+    # Scans that ran feed compiled code; those of the initial plan, printed too, don't.
+    lines = plan_text(df).splitlines()
+    ran = [line for before, line in zip(lines, lines[1:]) if "FileScan parquet" in line and "ColumnarToRow" in before]
+    assert sum(f"/{table}.parquet" in line for line in ran) == scans
+
+
 def test_churn_flags_need_no_sort_over_customer_orders(spark, tiny_dir):
     text = plan_text(reports.customer_churn_flags(spark, tiny_dir))
     assert "Window" not in text

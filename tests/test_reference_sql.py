@@ -26,7 +26,7 @@ ORDERED = {
     "orders_snapshot_dedup", "order_changes_upsert", "order_line_reconciliation",
     "variant_assignment_audit", "ab_daily_cumulative", "regional_category_mix", "ab_guardrail_metrics",
     "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags",
-    "category_basket_attach_rate",
+    "category_basket_attach_rate", "regional_discount_response",
 }
 
 
