@@ -76,15 +76,15 @@ def snapshot_quarantine(orders: DataFrame) -> DataFrame:
         "quarantine_reason", F.lit("conflicting latest deliveries"))
 
 
-def change_summary(changes: DataFrame) -> DataFrame:
-    """Per order, the last non-null ``is_returned`` and ``net_amount`` among
+def change_summary(changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """Per order (or other ``key``), the last non-null ``is_returned`` and ``net_amount`` among
     its changes ordered by (changed_at, change_id), and the time of its last
     change. Redelivered changes are identical rows and do not alter a max."""
     def last_value(field: str) -> Column:
         return F.max(F.when(F.col(field).isNotNull(),
                             F.struct("changed_at", "change_id", F.col(field).alias("v"))))
 
-    return changes.groupBy("order_id").agg(
+    return changes.groupBy(key).agg(
         last_value("is_returned").alias("ret"),
         last_value("net_amount").alias("amt"),
         F.max("changed_at").alias("last_changed_at"),

@@ -274,7 +274,7 @@ def signup_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFram
 def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Whole days between a customer's consecutive orders, summarised per
     acquisition channel (customers with a repeat order, gaps, mean and longest
-    gap). An order's day is its earliest valid order day."""
+    gap). An order's day is its earliest valid order day. Identical customer rows count once."""
     timed = with_order_time(orders.select("order_id", "customer_id", "order_date")).filter(
         F.col("customer_id").isNotNull() & F.col(ORDER_TIME).isNotNull())
     order_days = timed.groupBy("customer_id", "order_id").agg(
@@ -283,7 +283,7 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
     # handled by one task, as a window partitioned by customer would.
     with_prev = previous_in_sequence(order_days, "customer_id", ["day", "order_id"], "day", "prev_day")
     gaps = with_prev.withColumn("gap", F.datediff("day", "prev_day")).filter(F.col("gap").isNotNull())
-    cust = customers.select("customer_id", "acquisition_channel").distinct()
+    cust = customers.distinct().select("customer_id", "acquisition_channel")
     joined = gaps.join(cust, "customer_id")
     agg = joined.groupBy("acquisition_channel").agg(
         F.count_distinct("customer_id").alias("customers_with_repeat"),

@@ -9,7 +9,7 @@ WITH t AS (
            date_diff('day', LAG(d) OVER (PARTITION BY customer_id ORDER BY d, order_id), d) AS gap
     FROM od
 ), c AS (
-    SELECT DISTINCT customer_id, acquisition_chan FROM customers
+    SELECT customer_id, acquisition_chan FROM (SELECT DISTINCT * FROM customers)
 ), j AS (
     SELECT c.acquisition_chan AS acquisition_channel, gp.customer_id, gp.gap
     FROM gp JOIN c ON gp.customer_id = c.customer_id

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.operators.storage import new_output_dir, write_table
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
-from storelens.plans import approx, ingest, jobs, models, quality
+from storelens.plans import approx, campaigns, history, ingest, jobs, labels, models, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
 from storelens.plans import revenue as rev
@@ -334,3 +334,30 @@ def customer_next_year_spend_model(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(load_tables(spark, data_dir).orders)
+
+
+def campaign_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return campaigns.campaign_customer_value(t.campaigns, read_raw(spark, data_dir, "campaign_touches"), t.orders)
+
+
+def campaign_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return campaigns.campaign_order_attribution(t.campaigns, read_raw(spark, data_dir, "campaign_touches"), t.orders)
+
+
+def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the history and its quarantine under the session's checkpoint folder."""
+    t = load_tables(spark, data_dir)
+    return history.write_order_state_history(t.orders, t.order_changes, new_output_dir(spark, "order_history"))
+
+
+def monthly_revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return history.monthly_revenue_as_known(t.orders, t.order_changes)
+
+
+def label_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the labelled tables into a fresh folder under the checkpoint folder."""
+    tables = {name: read_raw(spark, data_dir, name) for name in ("customers", "store_orders", "products", "campaigns")}
+    return labels.write_labelled_tables(tables, new_output_dir(spark, "labelled_tables"))

@@ -61,6 +61,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("reason", T.StringType()),
         T.StructField("note", T.StringType()),
     ]),
+    "campaign_touches": T.StructType([
+        T.StructField("touch_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("touched_at", T.TimestampNTZType()),
+        T.StructField("signed_up", T.IntegerType()),
+    ]),
 }
 
 # Truncated export names and the names the analyses use.
@@ -69,4 +76,5 @@ RESTORED_NAMES = {
     "attributed_reven": "attributed_revenue",
 }
 
-TABLE_NAMES = tuple(RAW_SCHEMAS)
+# The six store tables; the log of campaign visits is read only by the reports that need it.
+TABLE_NAMES = tuple(name for name in RAW_SCHEMAS if name != "campaign_touches")

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("customers", "store_orders", "order_items", "products", "campaigns", "order_changes")
+TABLES = ("customers", "store_orders", "order_items", "products", "campaigns", "order_changes",
+          "campaign_touches")
 
 
 def duckdb_connection(data_dir: str):

@@ -27,6 +27,8 @@ ORDERED = {
     "variant_assignment_audit", "ab_daily_cumulative", "regional_category_mix", "ab_guardrail_metrics",
     "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags",
     "category_basket_attach_rate", "regional_discount_response",
+    "campaign_customer_value", "campaign_order_attribution", "order_state_history", "monthly_revenue_as_known",
+    "label_conformance",
 }
 
 
