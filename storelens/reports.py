@@ -16,6 +16,7 @@ from storelens.plans import experiments as exp
 from storelens.plans import approx, campaigns, history, ingest, jobs, labels, models, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
+from storelens.plans import recommendations
 from storelens.plans import revenue as rev
 from storelens.sources.schemas import TABLE_NAMES
 from storelens.sources.tables import load_tables, read_raw
@@ -361,3 +362,8 @@ def label_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the labelled tables into a fresh folder under the checkpoint folder."""
     tables = {name: read_raw(spark, data_dir, name) for name in ("customers", "store_orders", "products", "campaigns")}
     return labels.write_labelled_tables(tables, new_output_dir(spark, "labelled_tables"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return recommendations.product_recommendations(t.order_items, t.products, t.orders)

@@ -28,7 +28,7 @@ ORDERED = {
     "channel_acquisition_payback", "product_margin_contribution", "customer_churn_flags",
     "category_basket_attach_rate", "regional_discount_response",
     "campaign_customer_value", "campaign_order_attribution", "order_state_history", "monthly_revenue_as_known",
-    "label_conformance",
+    "label_conformance", "product_recommendations",
 }
 
 
