@@ -11,6 +11,10 @@ Training takes documents labelled toxic or not:
    logistic regression turns a document's expected number of toxic tokens, their
    share and the largest chance into the chance that its label is toxic.
 
+Training texts can be a sample with more toxic ones than the corpus has. Steps 2 and 3
+then weight both labels back to their shares in the corpus, so that scores and spans
+don't depend on the size of the sample.
+
 Chains are cut after ``CHAIN`` tokens, so all chains of a batch advance together.
 Scoring reads nothing but the text.
 """
@@ -60,10 +64,10 @@ def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(at < first[text + 1][:, None], at, -1), text
 
 
-def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains: each token's chance of being toxic, and the
     expected number of each transition. ``score`` is the log-odds of toxic from the
-    features; ``inside`` is False for padding."""
+    features; ``inside`` is False for padding. A chain's transitions count ``weight`` times."""
     n, length = score.shape
     move = np.exp(step)
     odds = np.exp(np.clip(score, -30, 30))
@@ -80,7 +84,7 @@ def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray) -> tuple[
         ahead = backward[t + 1].copy()
         ahead[1] *= odds[:, t + 1]
         both = forward[t][:, None] * move[:, :, None] * ahead[None]
-        pairs += (both / both.sum(axis=(0, 1)) * inside[:, t + 1]).sum(axis=2)
+        pairs += (both / both.sum(axis=(0, 1)) * (inside[:, t + 1] * weight)).sum(axis=2)
         before = move @ ahead
         backward[t] = np.where(inside[:, t + 1], before / before.sum(axis=0), backward[t + 1])
     both = forward * backward
@@ -130,9 +134,10 @@ def _token_chances(features: np.ndarray, first: np.ndarray, tagger: Tagger) -> n
     return chance
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
-    """Fit the tagger to labelled texts. Without examples of both labels every text
-    scores the share of toxic ones."""
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, toxic_share: float | None = None) -> Tagger:
+    """Fit the tagger to labelled texts. ``toxic_share`` is the share of toxic ones where
+    the texts were sampled from, by default that of the texts. Without examples of both
+    labels every text scores the share of toxic ones."""
     def parts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Token features a chunk of texts at a time; only chosen chains are kept."""
         whole = pa.RecordBatch.from_arrays([texts, pa.array(toxic)], ["text", "toxic"])
@@ -141,7 +146,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
             yield token_features(words), words.first, batch.column("toxic").to_numpy(zero_copy_only=False)
 
     tagger = Tagger(np.zeros(1 << BUCKET_BITS), np.zeros((2, 2)), np.zeros(4))
-    base = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
+    own = toxic.mean() if len(toxic) else 0.0
+    share = own if toxic_share is None else toxic_share
+    # How much a clean and a toxic text count; 1 on average.
+    weight = np.array([(1 - share) / (1 - own), share / own]) if 0 < own < 1 else np.ones(2)
+    base = (share * len(toxic) + 0.5) / (len(toxic) + 1.0)
     tagger.document[0] = np.log(base / (1 - base))
     telling = _telling_features(parts(), toxic)
     if not telling.any() or toxic.all():
@@ -150,24 +159,25 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
     chosen, rng = [], np.random.default_rng(3)
     for features, first, is_toxic in parts():
         labels = np.repeat(is_toxic, np.diff(first)) & np.any([telling[row] for row in features], axis=0)
-        at, _ = _chains(first)
+        at, text = _chains(first)
         # Chains with a toxic token, and about one in CLEAN_CHAINS of the others.
-        at = at[(labels[at] & (at >= 0)).any(axis=1) | (rng.random(len(at)) < 1 / CLEAN_CHAINS)]
-        chosen.append((at >= 0, labels[at] & (at >= 0), features[:, at[at >= 0]]))
-    inside, tags = (np.concatenate([c[i] for c in chosen]) for i in (0, 1))
-    mine = np.concatenate([c[2] for c in chosen], axis=1)
+        some = (labels[at] & (at >= 0)).any(axis=1) | (rng.random(len(at)) < 1 / CLEAN_CHAINS)
+        at, counts = at[some], weight[is_toxic[text[some]].astype(int)]
+        chosen.append((at >= 0, labels[at] & (at >= 0), counts, features[:, at[at >= 0]]))
+    inside, tags, times = (np.concatenate([c[i] for c in chosen]) for i in (0, 1, 2))
+    mine = np.concatenate([c[3] for c in chosen], axis=1)
     seen = np.zeros((2, 2))
     for i in range(2):
         for j in range(2):
-            seen[i, j] = ((tags[:, :-1] == i) & (tags[:, 1:] == j) & inside[:, 1:]).sum()
+            seen[i, j] = times @ ((tags[:, :-1] == i) & (tags[:, 1:] == j) & inside[:, 1:]).sum(axis=1)
 
     size = len(tagger.feature)
     weights, speed, mean = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
     for turn in range(1, rounds + 1):
         score = np.zeros(inside.shape)
         score[inside] = _weigh(weights[:size], mine)
-        chance, pairs = marginals(score, inside, weights[size:].reshape(2, 2))
-        short = (tags - chance)[inside]
+        chance, pairs = marginals(score, inside, weights[size:].reshape(2, 2), times)
+        short = ((tags - chance) * times[:, None])[inside]
         slope = np.concatenate((sum(np.bincount(row, short, size) for row in mine), (seen - pairs).ravel())) - 0.05 * weights
         mean = 0.9 * mean + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
@@ -175,10 +185,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Tagger:
     tagger.feature, tagger.step = weights[:size], weights[size:].reshape(2, 2)
 
     facts = np.concatenate([_document_facts(_token_chances(features, first, tagger), first) for features, first, _ in parts()])
+    times = weight[toxic.astype(int)]
+
+    def likelihood(document: np.ndarray) -> float:
+        odds = facts @ document
+        return times @ (toxic * odds - np.logaddexp(0, odds)) - 0.25 * document @ document
+
     for _ in range(25):
         p = 1 / (1 + np.exp(-facts @ tagger.document))
-        curve = (facts * (p * (1 - p))[:, None]).T @ facts + 0.5 * np.eye(4)
-        tagger.document += np.linalg.solve(curve, facts.T @ (toxic - p) - 0.5 * tagger.document)
+        curve = (facts * (times * p * (1 - p))[:, None]).T @ facts + 0.5 * np.eye(4)
+        move = np.linalg.solve(curve, facts.T @ (times * (toxic - p)) - 0.5 * tagger.document)
+        # Newton's step can go too far where few texts are toxic; half of it then may not.
+        while np.abs(move).max() > 1e-9 and likelihood(tagger.document + move) < likelihood(tagger.document):
+            move /= 2
+        tagger.document += move
     return tagger
 
 
@@ -213,7 +233,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_clean:
     """Fit a tagger to labelled documents: ``labels`` has ``doc_id`` and ``toxic``.
 
     At most ``max_toxic`` and ``max_clean`` of them are used, chosen by a hash of the
-    id. Rows with NULL in either column, or without a document, are left out.
+    id, and weighted by the share of toxic ones among all of them. Rows with NULL in either column, or without a document, are left out.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -224,7 +244,8 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_clean:
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     if not len(table):
         return fit(pa.array([], pa.string()), np.zeros(0, dtype=bool))
-    return fit(pa.concat_arrays(table.column("text").chunks), table.column("toxic").to_numpy().astype(bool))
+    share = known.join(docs.select("doc_id"), "doc_id").agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    return fit(pa.concat_arrays(table.column("text").chunks), table.column("toxic").to_numpy().astype(bool), toxic_share=share)
 
 
 def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm import chat, pii, toxicity, warc
@@ -35,6 +36,26 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
     assert any("zorg" in text0[s.start:s.end] or "vuxuro" in text0[s.start:s.end] or "Krab" in text0[s.start:s.end] for s in spans)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_sample(spark):
+    # An invented word stands for an insult; most toxic texts and a few clean ones hold it.
+    pick = random.Random(7)
+    plain = ["".join(pick.choice("abdeilmnorstu") for _ in range(pick.randrange(2, 9))) for _ in range(400)]
+    rows = []
+    for i in range(4000):
+        words, toxic = [pick.choice(plain) for _ in range(30)], i % 10 == 0
+        if pick.random() < (0.8 if toxic else 0.05):
+            words[pick.randrange(30)] = "zorgling"
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    means = []
+    for most in (4000, 800):
+        scored = toxicity.score_documents(docs, toxicity.train(docs, labels, max_toxic=400, max_clean=most))
+        means.append(dict(scored.groupBy(F.col("row.text").contains("zorgling")).agg(F.avg("score")).collect()))
+    assert means[1][True] == pytest.approx(means[0][True], abs=0.08)
+    assert means[1][False] == pytest.approx(means[0][False], abs=0.02)
+
+
 def test_marginals_equal_those_of_all_tag_sequences():
     rng = np.random.default_rng(4)
     score, step = rng.normal(size=(3, 6)), rng.normal(size=(2, 2))
