@@ -1,14 +1,14 @@
 """Find personal data by weak supervision: email, ip, card and phone spans.
 
 Strict patterns give *base* spans, which always stay. Looser patterns propose more
-candidates: numbers without a country code, addresses that hide their ``@``, shorter
-cards. Several labelers vote on each candidate, for (1), against (-1) or not at all (0):
+candidates: numbers without a country code, addresses that hide their ``@`` or dots,
+shorter cards. Several labelers vote on each candidate, for (1), against (-1) or not at all (0):
 
-* shape: a strict pattern for the kind;
+* shape: the usual grouping and punctuation for the kind, whichever pattern matched;
 * check: a checksum or value range;
 * gazetteer: lists of domain endings, country codes and card issuer digits;
 * context: words just before the candidate that name the kind, or something else;
-* border: letters or digits that touch the candidate speak against it.
+* border: letters or digits that touch the candidate speak against it, others for it.
 
 How reliable each labeler is isn't known. Expectation-maximisation estimates it from how
 often the votes agree over the whole corpus. Its posteriors then train the final
@@ -41,6 +41,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Looser patterns.
 _HIDDEN_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,63}){1,8}")
+_HIDDEN_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?: ?[\[(](?:\.|dot|DOT)[\])] ?[0-9]{1,3}){3}(?![0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
 # Gazetteers: common domain endings, country calling codes, first digits of card issuers.
@@ -69,6 +70,11 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _in_range(address: str) -> bool:
+    """Whether all numbers of an ip address are at most 255."""
+    return all(len(p) < 4 and int(p or 0) <= 255 for p in (n.lstrip("0") for n in re.findall("[0-9]+", address)))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses, in time linear in the text."""
     done, at = 0, text.find("@")
@@ -85,28 +91,35 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the strict patterns that pass their checks, by kind and start."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if _in_range(m[0])]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return found
 
 
-def _votes(kind: str, text: str, start: int, end: int, strict: bool) -> tuple[list[int], list[int]]:
+def _votes(kind: str, text: str, start: int, end: int) -> tuple[list[int], list[int]]:
     """Each labeler's vote on a candidate, and features of the span."""
     span, before, digits = text[start:end], text[max(0, start - 24):start], _digits(text[start:end])
     vote = lambda yes: 1 if yes else -1
+    groups = [len(n) for n in re.findall("[0-9]+", span)]
     if kind == "email":
+        shape = vote(span[0].isalnum() and ".." not in span)
         check, known = vote(len(span) <= 254), vote(re.split(r"\W+", span.rstrip(")]"))[-1].lower() in _ENDINGS)
     elif kind == "ip":
-        check, known = vote(strict), vote(not span.startswith(("0.", "00")))
+        # Longer dotted numbers are versions or sections.
+        shape = vote(not re.match(r"\.[0-9]", text[end:end + 2]) and not re.search(r"[0-9]\.$", text[max(0, start - 2):start]))
+        check, known = vote(_in_range(span)), vote(not span.startswith(("0.", "00")))
     elif kind == "card":
+        shape = vote(min(groups[:-1], default=4) >= 4)
         check, known = vote(passes_luhn(digits)), vote(digits.startswith(_ISSUERS))
     else:
-        check = vote(8 <= len(digits) <= 15)
+        shape = vote(len(groups) <= 6 and groups[-1] > 1)
+        # Without a country code, area and exchange start with 2 to 9.
+        check = vote(8 <= len(digits) <= 15 if span[0] == "+" else digits[0] > "1" and digits[3] > "1")
         known = vote(digits.startswith(_CALLING_CODES)) if span[0] == "+" else 0
     context = 1 if _CUES[kind].search(before) else -1 if _OTHER_CUES.search(before) else 0
     touching = text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
-    return [vote(strict), check, known, context, -1 if touching else 0], [min(len(digits), 20), int(" " in span or "-" in span)]
+    return [shape, check, known, context, vote(not touching)], [min(len(digits), 20), int(" " in span or "-" in span)]
 
 
 def find_candidates(text: str) -> list[dict]:
@@ -114,6 +127,7 @@ def find_candidates(text: str) -> list[dict]:
     base = base_spans(text)
     taken = {(kind, at) for kind, start, end in base for at in range(start, end)}
     loose = [("email", *m.span()) for m in _HIDDEN_EMAIL.finditer(text)] if "[" in text or "(" in text else []
+    loose += [("ip", *m.span()) for m in _HIDDEN_IP.finditer(text)] if "[" in text or "(" in text else []
     loose += [("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
     loose += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(_digits(m[0])) <= 19]
     loose += [("ip", *m.span()) for m in _IP.finditer(text)]
@@ -121,7 +135,7 @@ def find_candidates(text: str) -> list[dict]:
     rows = []
     for strict, spans in ((True, base), (False, loose)):
         for kind, start, end in spans:
-            votes, features = _votes(kind, text, start, end, strict)
+            votes, features = _votes(kind, text, start, end)
             rows.append({"kind": kind, "start": start, "end": end, "base": strict, "pattern": ",".join(map(str, votes + features))})
     return rows
 
@@ -135,16 +149,17 @@ def estimate_reliability(votes: np.ndarray, count: np.ndarray, rounds: int = 50)
     """Expectation-maximisation for votes (rows: distinct patterns, seen ``count`` times).
 
     Each labeler has a chance for each vote, given that a candidate is real or not; votes
-    are independent given that. Starts from the majority. Returns each pattern's chance to
-    be real, and the vote chances (real or not, labeler, vote + 1).
+    are independent given that. A labeler that doesn't vote says nothing, as that depends on
+    the pattern that proposed the candidate. Starts from the majority. Returns each pattern's
+    chance to be real, and the vote chances (real or not, labeler, vote + 1).
     """
     real = 1 / (1 + np.exp(-1.5 * votes.sum(axis=1)))
-    chance = np.full((2, votes.shape[1], 3), 1 / 3)
+    chance = np.ones((2, votes.shape[1], 3))
     for _ in range(rounds):
         weight = np.stack([1 - real, real]) * count
-        for vote in (-1, 0, 1):
+        for vote in (-1, 1):
             chance[:, :, vote + 1] = weight @ (votes == vote) + 0.5
-        chance /= chance.sum(axis=2, keepdims=True)
+        chance[:, :, ::2] /= chance[:, :, ::2].sum(axis=2, keepdims=True)
         prior = (weight.sum(axis=1) + 1) / (count.sum() + 2)
         score = np.log(prior) + np.log(chance[:, np.arange(votes.shape[1]), votes + 1]).sum(axis=2).T
         real = 1 / (1 + np.exp(np.clip(score[:, 0] - score[:, 1], -50, 50)))
@@ -171,8 +186,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     Returns ``doc_id`` and ``found``: an array of ``kind``, ``start``, ``end`` (characters, end
     exclusive), ``base`` (a strict pattern matched) and ``chance``, ordered by kind as in
-    ``KINDS``, then start. Other candidates than base spans need a chance of ``threshold`` and
-    a checksum or value range that doesn't speak against them. NULL and empty texts have none.
+    ``KINDS``, then start. Other candidates than base spans need a chance of ``threshold``, and
+    neither their checksum or value range nor the words before may speak against them. NULL and empty texts have none.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -190,7 +205,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     scored = F.transform("found", lambda c: F.struct(
         F.array_position(order, c["kind"]).alias("rank"), c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"),
         c["base"].alias("base"), F.element_at(lookup, F.concat(c["kind"], F.lit(" "), c["pattern"])).alias("chance"),
-        (F.split(c["pattern"], ",")[LABELERS.index("check")] != "-1").alias("valid")))
+        (~F.array_contains(F.array(*[F.split(c["pattern"], ",")[LABELERS.index(v)] for v in ("check", "context")]), "-1")).alias("valid")))
     kept = F.array_sort(F.filter(scored, lambda c: c["base"] | (c["valid"] & (c["chance"] >= threshold))))
     return found.select("doc_id", F.transform(kept, lambda c: F.struct(
         c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), c["base"].alias("base"),

@@ -88,6 +88,16 @@ def test_looser_candidates_join_when_the_labelers_agree(spark):
     found = {r.doc_id: r.found for r in pii.find_personal_data(docs).collect()}
     assert found[99] == [] and found[100] == []
     assert all([s.kind for s in found[i] if s.base] == ["phone"] for i in range(50))
+    for i, text in rows:
+        assert [text[s.start:s.end] for s in found[i]] == [f"+1 212 555 {1000 + i}", f"212 555 {2000 + i}"]
+
+
+def test_hidden_addresses_join_and_impossible_ones_do_not(spark):
+    # Made-up addresses, version and part numbers.
+    rows = [(i, f"server 10.0.0.{i}, host 10[.]0[.]1[.]{i}, version 300.1.2.{i}, part no 312 456 {1000 + i}; mail a{i}@b.org or mail c{i} [at] d [dot] org") for i in range(50)]
+    found = {r.doc_id: r.found for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert [text[s.start:s.end] for s in found[i]] == [f"a{i}@b.org", f"c{i} [at] d [dot] org", f"10.0.0.{i}", f"10[.]0[.]1[.]{i}"]
 
 
 def test_reliabilities_are_recovered():
