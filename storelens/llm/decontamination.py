@@ -7,6 +7,9 @@ alignment of a document with an item, each filler of the item must always stand
 the same filler in the document. "Ann has 3 apples, Ann eats 3" matches "Bob has 5
 apples, Bob eats 5", but not "Bob has 5 apples, Tom eats 7".
 
+Short items and those made of numbers and names have too few template windows for that.
+They are found as literal copies: their first words are joined by hash, then all compared.
+
 The benchmark is joined in blocks with a fixed number of items, each sent to all
 tasks; the documents are never shuffled.
 """
@@ -61,7 +64,11 @@ def template(column: pa.Array) -> tuple[text_arrays.Words, np.ndarray, np.ndarra
 
 @dataclass
 class TemplateIndex:
-    """Template windows of some benchmark items, sorted by hash."""
+    """Template windows of some benchmark items, sorted by hash.
+
+    ``opening`` is for items that are found as literal copies: by number of words, the
+    sorted hashes of their first words, and where these items start.
+    """
 
     size: int
     item_ids: list
@@ -69,6 +76,7 @@ class TemplateIndex:
     filler: np.ndarray
     window: np.ndarray
     at: np.ndarray
+    opening: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _windows(words: text_arrays.Words, code: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +87,51 @@ def _windows(words: text_arrays.Words, code: np.ndarray, size: int) -> tuple[np.
     return at, text_arrays.window_hashes(code, size)[at]
 
 
-def build_index(items: list, size: int) -> TemplateIndex:
+def _covered(first: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Share of each item's words in its template windows. Windows with its first word don't
+    count, as inside a sentence that word can look like a name."""
+    at = at[~np.isin(at, first)]
+    edge = np.zeros(first[-1] + 1, dtype=np.int64)
+    np.add.at(edge, at, 1)
+    np.add.at(edge, at + size, -1)
+    inside = np.concatenate(([0], np.cumsum(np.cumsum(edge[:-1]) > 0)))
+    return (inside[first[1:]] - inside[first[:-1]]) / np.maximum(np.diff(first), 1)
+
+
+def build_index(items: list, size: int, min_share: float) -> TemplateIndex:
     """Index rows with ``item_id`` and ``text``."""
     words, code, filler = template(pa.array([r["text"] for r in items], pa.string()))
     at, window = _windows(words, code, size)
+    length = np.diff(words.first)
+    literal = (length > 0) & ((length <= size) | (_covered(words.first, at, size) < min_share))
+    opening = {}
+    for n in np.unique(np.minimum(length[literal], size)).tolist():
+        start = words.first[:-1][literal & (np.minimum(length, size) == n)]
+        hashes = text_arrays.window_hashes(filler, n)[start]
+        order = np.argsort(hashes, kind="stable")
+        opening[n] = hashes[order], start[order]
     order = np.argsort(window, kind="stable")
-    return TemplateIndex(size, [r["item_id"] for r in items], words.first, filler, window[order], at[order])
+    return TemplateIndex(size, [r["item_id"] for r in items], words.first, filler, window[order], at[order], opening)
+
+
+def _meet(theirs: np.ndarray, their_at: np.ndarray, ours: np.ndarray, our_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of equal hashes; ``theirs`` is sorted."""
+    low = np.searchsorted(theirs, ours, side="left")
+    count = np.searchsorted(theirs, ours, side="right") - low
+    return np.repeat(our_at, count), their_at[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)]
+
+
+def _literal_copies(index: TemplateIndex, first: np.ndarray, filler: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, and the first word on both sides of each whole literal copy."""
+    for n, (hashes, start) in index.opening.items():
+        at = text_arrays.windows_inside(first, n)
+        ours, theirs = _meet(hashes, start, text_arrays.window_hashes(filler, n)[at], at)
+        text = np.searchsorted(first, ours, side="right") - 1
+        item = np.searchsorted(index.first, theirs, side="right") - 1
+        for t, i, a, b in zip(text.tolist(), item.tolist(), ours.tolist(), theirs.tolist()):
+            length = index.first[i + 1] - b
+            if a + length <= first[t + 1] and np.array_equal(filler[a:a + length], index.filler[b:b + length]):
+                yield t, i, a, b
 
 
 def _slots_agree(code: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> bool:
@@ -102,21 +149,24 @@ def _find(index: TemplateIndex, min_share: float):
             for batch in text_arrays.chunks(whole, "text"):
                 words, code, filler = template(batch.column("text"))
                 at, window = _windows(words, code, size)
-                low = np.searchsorted(index.window, window, side="left")
-                count = np.searchsorted(index.window, window, side="right") - low
-                ours = np.repeat(at, count)
-                theirs = index.at[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)]
+                ours, theirs = _meet(index.window, index.at, window, at)
                 text = np.searchsorted(words.first, ours, side="right") - 1
                 item = np.searchsorted(index.first, theirs, side="right") - 1
                 order = np.lexsort((ours, ours - theirs, item, text))
                 ours, theirs, text, item = (x[order] for x in (ours, theirs, text, item))
                 new = np.ones(len(ours), dtype=bool)
                 new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(ours - theirs) != 0)
-                found = []
+                found, copies = [], set()
+                for t, i, a, b in _literal_copies(index, words.first, filler):
+                    start = int(a - words.first[t])
+                    found.append((t, index.item_ids[i], 1.0, start, start + int(index.first[i + 1] - b), False))
+                    copies.add((t, i, a - b))
                 for a, b in zip(np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new))):
                     mine = np.unique(ours[a:b, None] + steps)
                     same = mine - ours[a] + theirs[a]
                     t, i = text[a], item[a]
+                    if (t, i, ours[a] - theirs[a]) in copies:
+                        continue
                     share = len(mine) / (index.first[i + 1] - index.first[i])
                     if share >= min_share and _slots_agree(code[mine], filler[mine], index.filler[same]):
                         found.append((int(t), index.item_ids[i], float(share), int(mine[0] - words.first[t]),
@@ -136,13 +186,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 8,
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's words that match),
     ``start`` and ``end`` (word positions), and ``changed`` (other numbers, units or
     names than in the item), once for each pair and place. A pair needs
-    ``min_share``. Items with fewer than ``window`` words, and NULL texts on either
-    side, match nothing. Repeated rows give repeated matches.
+    ``min_share``. Items with at most ``window`` words, or too few template windows for
+    ``min_share``, also match as a whole, with the same numbers and names; only case and
+    closing punctuation may differ. So an item of one word matches wherever that word
+    stands. NULL and blank texts on either side match nothing. Repeated rows give repeated matches.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     schema = "doc_id long, item_id long, share double, start long, end long, changed boolean"
     rows, found = items.toLocalIterator(), []
     while some := list(islice(rows, ITEMS_AT_ONCE)):
-        found.append(texts.mapInArrow(_find(build_index(some, window), min_share), schema))
+        found.append(texts.mapInArrow(_find(build_index(some, window, min_share), min_share), schema))
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)

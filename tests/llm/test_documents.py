@@ -164,6 +164,18 @@ def test_benchmark_items_with_other_numbers(spark):
     assert found == {1: False, 2: True}
 
 
+def test_short_and_numeric_benchmark_items(spark):
+    # Made-up questions: short, a series, mostly numbers with one plain window, and one window long.
+    texts = ["What is 7 times 8?", "2 4 6 8 10 12 14 16 18 20", "Add up all of the numbers in this list: " + " ".join(map(str, range(40))),
+             "Name the largest river that crosses the desert", " "]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"we were asked {text} and then left") for i, text in enumerate(texts)]
+    rows += [(10, "What is 7 times 9?"), (11, "4 6 8 10 12 14 16 18 20 22"), (12, texts[0]), (13, "What is 7 times"), (14, texts[3])]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.share, r.changed) for r in found) == [
+        *[(i, i, 3, 3 + len(texts[i].split()), 1.0, False) for i in range(4)], (12, 0, 0, 5, 1.0, False), (14, 3, 0, 8, 1.0, False)]
+
+
 def test_empty_tables(docs, scratch_dir):
     none = docs.limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
