@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (chat, decontamination, mixing, pii, resharding, simhash, substring_dedup, toxicity, warc,
-                           weighted_sampling)
+from storelens.llm import (chat, decontamination, merkle, mixing, pii, resharding, simhash, substring_dedup, toxicity,
+                           warc, weighted_sampling)
 from storelens.operators.storage import new_output_dir
 
 
@@ -112,3 +112,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in pii.KINDS],
         F.sha2(line(base), 256).alias("base_sha256"), line(F.col("found")).alias("spans"))
+
+
+def checked_against_manifest(docs: DataFrame, text_now: Column) -> DataFrame:
+    """Whether each of ``docs`` is still what their manifest covers, if its text is ``text_now``:
+    its digest and proof, and the root that they give with the present text."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    manifest = merkle.build_manifest(
+        docs, merkle.row_digest([F.col(c) for c in fields]),
+        keep={"now": merkle.row_digest([*map(F.col, fields[:-1]), text_now])})
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    found = merkle.prove(manifest).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold(F.col("now"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
