@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (chat, decontamination, merkle, mixing, pii, resharding, simhash, substring_dedup, toxicity,
-                           warc, weighted_sampling)
+from storelens.llm import (chat, decontamination, language_model, merkle, mixing, pii, resharding, simhash, substring_dedup,
+                           toxicity, warc, weighted_sampling)
 from storelens.operators.storage import new_output_dir
 
 
@@ -126,3 +126,10 @@ def checked_against_manifest(docs: DataFrame, text_now: Column) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         merkle.fold(F.col("now"), F.col("proof")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document, single words and word pairs counted in four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = language_model.score_documents(_documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
