@@ -53,7 +53,7 @@ class Model:
     order: int = 2
     mu: float = 300.0
     beta: float = 0.5
-    segment_tokens: int = 4 << 20
+    segment_tokens: int = 2 << 20
     n_texts: int = 0
     n_tokens: int = 0
     n_words: int = 0
@@ -188,7 +188,8 @@ def _score(model: Model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment, counts, trie = None, [], None
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        # Rows are large, so they are taken from a batch one at a time.
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
             if row["segment"] != segment:
                 segment, counts, trie = row["segment"], [], None
             words, contexts, times = _sequences(row, model)
