@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from storelens.operators.storage import new_output_dir, write_table
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
-from storelens.plans import approx, campaigns, history, ingest, jobs, labels, models, quality
+from storelens.plans import approx, campaigns, experiment_effects, history, ingest, jobs, labels, models, path_credit, patterns, quality
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
-from storelens.plans import recommendations
+from storelens.plans import recommendations, repurchase
 from storelens.plans import revenue as rev
 from storelens.sources.schemas import TABLE_NAMES
 from storelens.sources.tables import load_tables, read_raw
@@ -367,3 +367,38 @@ def label_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return recommendations.product_recommendations(t.order_items, t.products, t.orders)
+
+
+def campaign_path_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    raw = {name: read_raw(spark, data_dir, name) for name in ("customers", "campaigns")}
+    return path_credit.campaign_path_credit(
+        t.campaigns, labels.label_conformance(raw), read_raw(spark, data_dir, "campaign_touches"), t.orders)
+
+
+def product_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return patterns.product_basket_rules(t.order_items, t.products)
+
+
+def category_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return patterns.category_purchase_sequences(
+        t.orders, t.order_items, t.products, labels.label_conformance({"products": t.products}))
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return repurchase.second_purchase_curve(t.orders, t.customers)
+
+
+def customer_repurchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.customer_repurchase_chance(load_tables(spark, data_dir).orders)
+
+
+def ab_adjusted_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_effects.ab_adjusted_revenue_effect(load_tables(spark, data_dir).orders)
+
+
+def ab_anytime_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_effects.ab_anytime_test(load_tables(spark, data_dir).orders)

@@ -6,8 +6,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from storelens.sources.csv_text import read_export, typed_value
 from storelens.sources.schemas import RAW_SCHEMAS, RESTORED_NAMES
 
 
@@ -19,16 +19,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export with its declared schema.
 
-    Parquet columns are bound by name; CSV is read by header and then cast, so
-    a reordered export still lands in the right columns.
+    Columns are bound by name, so a reordered export still lands in the right ones.
+    In CSV a malformed value becomes NULL and its row stays; ``plans.csv_import`` also
+    reports such values.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(table_path(data_dir, name))
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(
-            os.path.join(data_dir, f"{name}.csv"))
-        df = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        raw = read_export(spark, os.path.join(data_dir, f"{name}.csv"))
+        df = raw.select(*[typed_value(f).alias(f.name) for f in schema.fields])
     else:
         raise ValueError(f"unsupported format: {fmt}")
     return df.select(*[f.name for f in schema.fields])
