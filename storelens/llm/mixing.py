@@ -201,13 +201,15 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     chosen = documents.join(taken, "place").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
         (F.col("_n") == F.col("size")).alias("_whole"), "_parts")
-    once = docs.dropDuplicates(["doc_id", "source", "text"])
+    once = docs.dropDuplicates(["doc_id", "source", "text"]).select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", "text")
     words = F.array_remove(F.split("text", SEPARATOR_PATTERN), "")
     cut = F.array_join(F.flatten(F.transform("_parts", lambda part: F.slice(
         words, (part["low"] + 1).cast("int"), (part["high"] - part["low"]).cast("int")))), " ")
     rows = once.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
                      & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_hash")))
-    rows = rows.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
+    rows = rows.select("row", F.when(F.col("_whole"), F.col("text")).otherwise(cut).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

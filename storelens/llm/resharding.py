@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 
 BLOCKS = 256
 PARTS = 16
+PART_BYTES = 512 << 20
+TASK_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class Layout:
     """Where a sharded dataset lies: part folders that hold whole old parts, and
     folders with rewritten parts. Rows are kept in the struct ``row``, beside
-    ``size``, ``home`` (the shard the row's block was made in), ``block`` and ``shard``."""
+    ``size``, ``home`` (the shard the row's block was made in), ``block`` and ``shard``. Every
+    ``part_blocks`` blocks of a home share a part."""
 
     whole: dict[tuple[int, int], str]
     rewritten: tuple[str, ...] = ()
+    part_blocks: int = BLOCKS // PARTS
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, each with the shard that now holds it."""
@@ -50,19 +54,24 @@ def _read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
 def write_layout(docs: DataFrame, folder: str, n_shards: int) -> Layout:
     """Write ``docs`` into ``n_shards`` shards. Rows with equal ``text`` start in one shard.
 
-    The size of a row is the UTF-8 length of its text plus 8; NULL counts as empty.
+    The size of a row is the UTF-8 length of its text plus 8; NULL counts as empty. The number of
+    parts and of writing tasks follows the size of all rows.
     """
     text = F.col("text").cast("string")
+    total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 8)).first()[0] or 0
+    parts = max(PARTS, -(-total // (n_shards * PART_BYTES)))
+    part_blocks = max(1, BLOCKS // parts)
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
         F.pmod(F.xxhash64(text), F.lit(n_shards)).cast("int").alias("home"),
-        F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(BLOCKS)).cast("int").alias("block"))
-    rows = rows.withColumn("in_shard", F.col("home")).withColumn("part", (F.col("block") / (BLOCKS // PARTS)).cast("int"))
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(parts * part_blocks)).cast("int").alias("block"))
+    rows = rows.withColumn("in_shard", F.col("home")).withColumn("part", F.expr(f"int(block div {part_blocks})"))
+    n_tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_BYTES))
     rows.repartition(n_tasks, "in_shard", "part").write.partitionBy("in_shard", "part").parquet(folder)
     written = docs.sparkSession.read.schema("in_shard int, part int").parquet(folder).distinct().collect()
-    return Layout({(r["in_shard"], r["part"]): f"{folder}/in_shard={r['in_shard']}/part={r['part']}" for r in written})
+    return Layout({(r["in_shard"], r["part"]): f"{folder}/in_shard={r['in_shard']}/part={r['part']}" for r in written},
+                  part_blocks=part_blocks)
 
 
 def least_cost_transfers(supply: list[int], capacity: list[int], cost: np.ndarray) -> np.ndarray:
@@ -176,14 +185,14 @@ def reshard(spark: SparkSession, layout: Layout, n_shards: int, folder: str, wei
         before[new] += r["n"]
     places = spark.createDataFrame(places, "home int, block int, shard int, before long")
 
-    moved = {(r["home"], r["block"] // (BLOCKS // PARTS)) for r in sums if shard[r["home"], r["block"]] != r["shard"]}
+    moved = {(r["home"], r["block"] // layout.part_blocks) for r in sums if shard[r["home"], r["block"]] != r["shard"]}
     if not moved:
         return layout, places
     kept = {key: path for key, path in layout.whole.items() if key not in moved}
     changed = replace(layout, whole={key: path for key, path in layout.whole.items() if key in moved})
     rows = changed.read(spark).drop("shard").join(F.broadcast(places.drop("before")), ["home", "block"])
     rows.write.parquet(folder)
-    return Layout(kept, (folder,)), places
+    return Layout(kept, (folder,), layout.part_blocks), places
 
 
 def numbered_rows(spark: SparkSession, layout: Layout, places: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -194,7 +203,7 @@ def numbered_rows(spark: SparkSession, layout: Layout, places: DataFrame, column
     (default: all); a column named like a new one is replaced by it.
     """
     rows = layout.read(spark)
-    names = [c for c in columns or rows.schema["row"].dataType.names if c not in ("shard", "slot", "size")]
+    names = [c for c in columns or rows.schema["row"].dataType.names if c not in ("shard", "slot", "size", "text_crc32")]
     in_block = Window.partitionBy("home", "block").orderBy("_id", "_text")
     rows = rows.select("home", "block", "size", F.col("row.doc_id").alias("_id"), F.xxhash64("row.text").alias("_text"),
                        F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("_crc"),

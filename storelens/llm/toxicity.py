@@ -15,8 +15,10 @@ Training texts can be a sample with more toxic ones than the corpus has. Steps 2
 then weight both labels back to their shares in the corpus, so that scores and spans
 don't depend on the size of the sample.
 
-Chains are cut after ``CHAIN`` tokens, so all chains of a batch advance together.
-Scoring reads nothing but the text.
+Texts are cut into chains of ``CHAIN`` tokens, so that all of a batch advance together. A chain
+takes over the state of those before and after it, so a tag depends on the whole text.
+Training reads chains on their own; of those without a toxic token it takes one in
+``CLEAN_CHAINS``, which counts as that many. Scoring reads nothing but the text.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.llm import text_arrays
 
@@ -55,26 +58,54 @@ def token_features(words: text_arrays.Words) -> np.ndarray:
     return (codes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token indexes of each chain (padded with -1), and each chain's text."""
+def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token indexes of each chain (padded with -1), each chain's text and its number in it."""
     counts = -(-np.diff(first) // CHAIN)
     text = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (first[text] + number * CHAIN)[:, None] + np.arange(CHAIN)
-    return np.where(at < first[text + 1][:, None], at, -1), text
-
-
-def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    return np.where(at < first[text + 1][:, None], at, -1), text, number
+
+
+def _states_around(odds: np.ndarray, inside: np.ndarray, move: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the chains before each chain, and those after it, say about its first and last state."""
+    whole = np.repeat(np.eye(2)[:, :, None], len(number), axis=2)
+    for t in range(odds.shape[1]):
+        now = np.einsum("ijn,jk->ikn", whole, move)
+        if t == 0:
+            # A text's first token follows no other.
+            now = np.where(number > 0, now, whole)
+        now[:, 1] *= odds[:, t]
+        whole = np.where(inside[:, t], now / now.sum(axis=(0, 1)), whole)
+    enter, leave = np.ones((2, len(number))), np.ones((2, len(number)))
+    order = np.argsort(number, kind="stable")
+    rounds = np.split(order, np.searchsorted(number[order], np.arange(1, number.max(initial=0) + 1)))[1:]
+    for at in rounds:
+        state = np.einsum("in,ijn->jn", enter[:, at - 1], whole[:, :, at - 1])
+        enter[:, at] = state / state.sum(axis=0)
+    for at in reversed(rounds):
+        state = np.einsum("ijn,jn->in", whole[:, :, at], leave[:, at])
+        leave[:, at - 1] = state / state.sum(axis=0)
+    return enter, leave
+
+
+def marginals(score: np.ndarray, inside: np.ndarray, step: np.ndarray, weight: np.ndarray | float = 1.0,
+              number: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains: each token's chance of being toxic, and the
     expected number of each transition. ``score`` is the log-odds of toxic from the
-    features; ``inside`` is False for padding. A chain's transitions count ``weight`` times."""
+    features; ``inside`` is False for padding. A chain's transitions count ``weight`` times. With
+    ``number``, a chain numbered above 0 goes on from the one before it; else each stands alone."""
     n, length = score.shape
     move = np.exp(step)
     odds = np.exp(np.clip(score, -30, 30))
     forward = np.empty((length, 2, n))
     backward = np.ones((length, 2, n))
-    forward[0, 0], forward[0, 1] = 1.0, odds[:, 0]
-    forward[0] /= forward[0].sum(axis=0)
+    first = np.ones((2, n))
+    if number is not None:
+        enter, backward[-1] = _states_around(odds, inside, move, number)
+        first = np.where(number > 0, move.T @ enter, first)
+    first[1] *= odds[:, 0]
+    forward[0] = first / first.sum(axis=0)
     for t in range(1, length):
         now = move.T @ forward[t - 1]
         now[1] *= odds[:, t]
@@ -125,12 +156,12 @@ def _weigh(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _token_chances(features: np.ndarray, first: np.ndarray, tagger: Tagger) -> np.ndarray:
-    at, _ = _chains(first)
+    at, _, number = _chains(first)
     inside = at >= 0
     chance = np.zeros(features.shape[1])
     if len(at):
         score = _weigh(tagger.feature, features)
-        chance[at[inside]] = marginals(np.where(inside, score[at], 0.0), inside, tagger.step)[0][inside]
+        chance[at[inside]] = marginals(np.where(inside, score[at], 0.0), inside, tagger.step, number=number)[0][inside]
     return chance
 
 
@@ -159,10 +190,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, toxic_share: float
     chosen, rng = [], np.random.default_rng(3)
     for features, first, is_toxic in parts():
         labels = np.repeat(is_toxic, np.diff(first)) & np.any([telling[row] for row in features], axis=0)
-        at, text = _chains(first)
-        # Chains with a toxic token, and about one in CLEAN_CHAINS of the others.
-        some = (labels[at] & (at >= 0)).any(axis=1) | (rng.random(len(at)) < 1 / CLEAN_CHAINS)
-        at, counts = at[some], weight[is_toxic[text[some]].astype(int)]
+        at, text, _ = _chains(first)
+        tagged = (labels[at] & (at >= 0)).any(axis=1)
+        some = tagged | (rng.random(len(at)) < 1 / CLEAN_CHAINS)
+        at, counts = at[some], (weight[is_toxic[text].astype(int)] * np.where(tagged, 1, CLEAN_CHAINS))[some]
         chosen.append((at >= 0, labels[at] & (at >= 0), counts, features[:, at[at >= 0]]))
     inside, tags, times = (np.concatenate([c[i] for c in chosen]) for i in (0, 1, 2))
     mine = np.concatenate([c[3] for c in chosen], axis=1)
@@ -253,5 +284,5 @@ def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ``spans`` in characters. A NULL or blank text has the score of a text without
     toxic tokens and no spans."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_score_batches(tagger), f"row {kind}, score double, spans array<struct<start: long, end: long>>")
+    span = T.StructType().add("start", "long").add("end", "long")
+    return rows.mapInArrow(_score_batches(tagger), T.StructType([rows.schema["row"]]).add("score", "double").add("spans", T.ArrayType(span)))

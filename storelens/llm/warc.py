@@ -33,6 +33,8 @@ RANGE_BYTES = 32 << 20
 _READ = 1 << 16
 _RECORD_ID = "<urn:page:{}>"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+# An empty line, or a line without a colon that doesn't go on from the one before.
+_HEADER_END = re.compile(rb"\n[^:\n \t][^:\n]*\n")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 RECORD = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("type", pa.string()),
@@ -105,8 +107,12 @@ def _write_files(folder: str):
     return run
 
 
-def _uri(folder: str) -> str:
-    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+def _uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, Spark's default one if it names none."""
+    if "://" in folder or folder.startswith("file:"):
+        return folder
+    store = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return f"file://{folder}" if store.startswith("file:") else store.rstrip("/") + folder
 
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -122,7 +128,7 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     newest = rows.groupBy("digest").agg(F.max("page_id").alias("newest"))
     rows = rows.join(newest, "digest").select(
         "page_id", "url", "payload", F.when(F.col("page_id") < F.col("newest"), F.col("newest")).alias("refers_to"))
-    return write_table(rows.mapInArrow(_write_files(_uri(folder)), "path string, size long"), f"{folder}/list")
+    return write_table(rows.mapInArrow(_write_files(_uri(pages.sparkSession, folder)), "path string, size long"), f"{folder}/list")
 
 
 class _Bytes:
@@ -154,9 +160,19 @@ class _Bytes:
         return b"".join(parts), pos - len(unzip.unused_data) - at
 
     def plain(self, at: int) -> bytes:
-        """The uncompressed record at ``at``, as far as its header says."""
-        self.upto(at + _READ)
-        head = bytes(self.data[at - self.low:at - self.low + _READ])
+        """The uncompressed record at ``at``, as far as its header says. A header may have any
+        length; it ends at an empty line, or, being damaged, at one that isn't like a field."""
+        start, size, end = at - self.low, 0, None
+        while end is None:
+            size += _READ
+            more = self.upto(at + size)
+            line = self.data.find(b"\n", start, start + size)
+            end = _HEADER_END.search(self.data, line, start + size) if line >= 0 else None
+            if end is None and not more:
+                return b""
+        head = bytes(self.data[start:end.end()])
+        if not head.endswith(b"\r\n\r\n"):
+            return b""
         length = re.search(rb"(?i)\r\ncontent-length: *(\d{1,15})\r\n", head.partition(b"\r\n\r\n")[0] + b"\r\n")
         end = at + head.find(b"\r\n\r\n") + 8 + (int(length[1]) if length else 0)
         return bytes(self.data[at - self.low:end - self.low]) if end <= self.size and self.upto(end) else b""
@@ -212,18 +228,26 @@ def read_archives(spark: SparkSession, archives: DataFrame, folder: str, with_pa
     Returns ``path``, ``offset``, ``length``, ``type``, ``record_id``, ``uri``, ``refers_to``,
     ``payload_digest``, ``payload`` (NULL unless ``with_payload``) and ``payload_bytes``
     (NULL for revisits). Gzip members and uncompressed records may be mixed. An empty
-    file has no records.
+    file has no records. A record that is part of a large one's payload can be among them;
+    see :func:`outermost`.
     """
     step = F.lit(RANGE_BYTES)
     ranges = archives.where("size > 0").select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step)).alias("low"))
     ranges = ranges.withColumn("high", F.least(F.col("low") + step, F.col("size")))
     tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return ranges.repartition(tasks, "path", "low").mapInArrow(
-        _read_ranges(_uri(folder), with_payload),
+        _read_ranges(_uri(spark, folder), with_payload),
         "path string, offset long, length long, type string, record_id string, uri string, refers_to string, "
         "payload_digest string, payload binary, payload_bytes long")
 
 
+def outermost(records: DataFrame) -> DataFrame:
+    """``records`` less those whose bytes lie inside another record of the same archive."""
+    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(F.col("offset") + F.col("length")).over(earlier), F.lit(0))
+    return records.withColumn("_reached", reached).where("offset >= _reached").drop("_reached")
+
+
 def damaged_ranges(records: DataFrame, archives: DataFrame) -> DataFrame:
     """Bytes of the archives that no valid record covers: ``path``, ``start``, ``end``."""
     spans = records.select("path", F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end")).union(
@@ -236,12 +260,15 @@ def damaged_ranges(records: DataFrame, archives: DataFrame) -> DataFrame:
 def page_records(spark: SparkSession, archives: DataFrame, folder: str) -> DataFrame:
     """For each page in the archives its ``record_type``, digest, size and ``refers_to``.
 
-    The size of a revisited payload is that of the response it refers to.
+    The size of a revisited payload is that of the response it refers to. Bytes that no valid
+    record covers are logged in the table ``damaged`` under ``folder``.
     """
     page = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
     records = write_table(read_archives(spark, archives, folder, with_payload=False).select(
-        page("record_id").alias("page_id"), "payload_digest", F.col("type").alias("record_type"),
+        "path", "offset", "length", page("record_id").alias("page_id"), "payload_digest", F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"), "payload_bytes"), f"{folder}/records")
+    damaged_ranges(records, archives).write.parquet(f"{folder}/damaged")
+    records = outermost(records)
     sizes = records.where("record_type = 'response'").select(
         F.col("payload_digest"), F.col("payload_bytes").alias("full_bytes")).distinct()
     return records.join(sizes, "payload_digest", "left").select(

@@ -67,6 +67,44 @@ def test_marginals_equal_those_of_all_tag_sequences():
         assert np.allclose(chance[row, :length], weight @ np.array(tags) / weight.sum())
 
 
+def test_marginals_depend_on_the_whole_text(monkeypatch):
+    monkeypatch.setattr(toxicity, "CHAIN", 4)
+    rng = np.random.default_rng(5)
+    first, step = np.array([0, 10, 10, 13, 17]), rng.normal(size=(2, 2)) * 2
+    tagger = toxicity.Tagger(rng.normal(size=17), step, np.zeros(4))
+    chance = toxicity._token_chances(np.arange(17)[None], first, tagger)
+    for low, high in zip(first[:-1], first[1:]):
+        tags = np.array([[n >> i & 1 for i in range(high - low)] for n in range(1 << high - low)])
+        weight = np.exp(tags @ tagger.feature[low:high] + step[tags[:, :-1], tags[:, 1:]].sum(axis=1)) if high > low else np.ones(1)
+        assert np.allclose(chance[low:high], weight @ tags / weight.sum())
+
+
+def test_token_chances_follow_the_share_of_toxic_texts():
+    # An invented word stands for an insult; five texts in seven that hold it are toxic.
+    pick = random.Random(6)
+    plain = [f"word{i}" for i in range(300)]
+    texts, toxic = [], []
+    for i in range(3000):
+        words = [pick.choice(plain) for _ in range(40)]
+        if i % 100 < 7:
+            words[pick.randrange(40)] = "zorgling"
+        texts.append(" ".join(words))
+        toxic.append(i % 100 < 5)
+    column = pa.array(texts)
+    tagger = toxicity.fit(column, np.array(toxic))
+    words = toxicity.text_arrays.words_of(column)
+    chance = toxicity._token_chances(toxicity.token_features(words), words.first, tagger)
+    hits = np.array([w == "zorgling" for t in texts for w in t.split()])
+    assert chance[hits].mean() == pytest.approx(5 / 7, abs=0.08)
+    assert chance[~hits].mean() < 0.02
+
+
+def test_any_column_name(spark):
+    docs = spark.createDataFrame([("a b", 1)], "text string, `source-url of.page` int")
+    scored = toxicity.score_documents(docs, toxicity.fit(pa.array([], pa.string()), np.zeros(0, dtype=bool)))
+    assert scored.select("row.*").columns == docs.columns and scored.count() == 1
+
+
 def test_training_without_toxic_examples():
     tagger = toxicity.fit(pa.array(["a b c", "d e"]), np.zeros(2, dtype=bool))
     assert not tagger.feature.any()
@@ -154,3 +192,19 @@ def test_damaged_archive_is_salvaged(spark, scratch_dir, monkeypatch):
         gaps = warc.damaged_ranges(found, archives).orderBy("start").collect()
         assert [(g.start, g.end) for g in gaps] == [(starts[1], starts[2]), (starts[3], starts[4]), (starts[6], starts[7])]
     assert found.agg(F.sum(F.length("payload"))).first()[0] == 2000
+
+
+def test_long_headers_and_records_inside_records(spark, scratch_dir, monkeypatch):
+    inner = warc.build_record("<urn:page:2>", "u", b"inside")
+    records = [warc.build_record("<urn:page:1>", "u" * 70_000, b"x"), warc.build_record("<urn:page:3>", "u", b"y" * 500 + inner + b"z" * 500),
+               b"WARC/1.1 but no header\r\n", warc.build_record("<urn:page:4>", "u", b"")]
+    path = f"{scratch_dir}/plain.warc"
+    with open(path, "wb") as file:
+        file.write(b"".join(records))
+    archives = spark.createDataFrame([(path, sum(map(len, records)))], "path string, size long")
+    monkeypatch.setattr(warc, "RANGE_BYTES", 300)
+    found = warc.read_archives(spark, archives, scratch_dir)
+    assert sorted(r.record_id for r in warc.outermost(found).collect()) == [f"<urn:page:{i}>" for i in (1, 3, 4)]
+    assert sorted(r.page_id for r in warc.page_records(spark, archives, scratch_dir).collect()) == [1, 3, 4]
+    gap = spark.read.parquet(f"{scratch_dir}/damaged").first()
+    assert gap.end - gap.start == len(records[2])

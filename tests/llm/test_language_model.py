@@ -66,7 +66,7 @@ def test_scores(spark, order, segment_tokens):
     training = [i % 4 != 0 and i != 4 for i in range(len(texts))]
     rows = [(None if i == 7 else i, t, learn, "") for i, (t, learn) in enumerate(zip(texts, training))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, words string").repartition(3)
-    model = language_model.Model(order=order, segment_tokens=segment_tokens)
+    model = language_model.Model(order=order, mu=50.0, segment_tokens=segment_tokens)
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("learn"), model).collect()}
     assert len(got) == len(texts)
     for i, (n, known, total, base, score) in enumerate(plain_scores(texts, training, model)):
