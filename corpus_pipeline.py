@@ -23,18 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the first in the order of the rows.
 
-    Documents without an id stay.
+    Ids play no part, so repeated rows and documents without an id are compared like all others.
     """
-    copies = simhash.link_near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*_columns(docs))
+    rows = _numbered(spark, docs)
+    copies = simhash.link_near_duplicates(rows, shingle_words=3, max_bits=3).where("doc_id <> component_id")
+    return rows.join(copies.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents that hold a benchmark item."""
-    leaks = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*_columns(docs))
+    """Remove documents that hold a benchmark item, those without an id too."""
+    rows = _numbered(spark, docs)
+    leaks = decontamination.find_benchmark_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +49,12 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return resharding.balanced_shards(docs, SHARDS, new_output_dir(spark, "shards"))
 
 
-def _columns(docs: DataFrame) -> list:
-    return [F.col(f"`{c}`") for c in docs.columns]
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` in the struct ``row``, with ``text`` and a number of each row as ``doc_id``. It is written,
+    so that the numbers stay."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text",
+                       F.monotonically_increasing_id().alias("doc_id"))
+    return write_table(rows, new_output_dir(spark, "numbered"))
 
 
 STAGES = [
