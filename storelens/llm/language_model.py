@@ -10,7 +10,8 @@ one place:
    counts of the training texts' sequences, and the sequences to score for each text. A
    very frequent word is spread over several segments by the word before it.
 3. A segment's counts come first. They give its trie, against which the sequences to score
-   stream by. Each segment returns its part of a text's score, and these add up.
+   stream by. Each segment returns its part of the scores of a chunk of texts in one row, and
+   the parts of a chunk add up.
 
 A sequence that many texts share is one entry for each chunk in the counts, and is looked
 up once for each chunk and text.
@@ -31,7 +32,7 @@ from storelens.llm import ngram_trie, text_arrays
 from storelens.operators.storage import new_output_dir, write_table
 
 END, BEGIN = text_arrays.mix(np.array([1, 2], dtype=np.uint64))
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 _HASH_BYTES = 1 << 20
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -205,13 +206,23 @@ def _score(model: Model):
             total = lambda values: np.bincount(text, values, len(ids))
             n = total(times)
             some = np.flatnonzero(n)
-            columns = [pa.array(some + row["first_text"]), pa.array(ids[some], mask=ids[some] == _NO_ID), pa.array(n[some].astype(np.int64)),
-                       pa.array(total(times * (count > 0))[some].astype(np.int64)),
-                       pa.array(total(times * np.log10(count + 0.5))[some]), pa.array(total(part)[some])]
-            yield pa.RecordBatch.from_arrays(columns, ["text", "doc_id", "n_tokens", "n_known", "single", "score"])
+            sums = np.stack([n, total(times * (count > 0)), total(times * np.log10(count + 0.5)), total(part)])[:, some]
+            columns = [[row["first_text"]], [some.astype(np.uint32).tobytes()], [sums.tobytes()], [row["ids"]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first_text", "texts", "sums", "ids"])
     return run
 
 
+def _add_up(parts: pa.Table) -> pa.Table:
+    """One row for each text of a chunk, from its segments' parts."""
+    ids = _unplaned(parts.column("ids")[0].as_py(), np.int64)
+    total = np.zeros((4, len(ids)))
+    for text, sums in zip(parts.column("texts"), parts.column("sums")):
+        # A text comes once in each part.
+        total[:, np.frombuffer(text.as_py(), np.uint32)] += np.frombuffer(sums.as_py()).reshape(4, -1)
+    return pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID), "n_tokens": total[0].astype(np.int64),
+                     "n_known": total[1].astype(np.int64), "single": total[2], "score": total[3]})
+
+
 def score_documents(docs: DataFrame, training: Column, model: Model = Model()) -> DataFrame:
     """Learn from the ``docs`` for which ``training`` holds and score all of them.
 
@@ -227,7 +238,7 @@ def score_documents(docs: DataFrame, training: Column, model: Model = Model()) -
     model = measure(texts.where("training"), model)
     kinds = "segment int, scored boolean, first_text long, words binary, runs binary, contexts binary, times binary, texts binary, ids binary"
     dealt = texts.mapInArrow(_deal(model), kinds).repartition(model.segments, "segment").sortWithinPartitions("segment", "scored")
-    parts = dealt.mapInArrow(_score(model), "text long, doc_id long, n_tokens long, n_known long, single double, score double")
-    sums = parts.groupBy("text").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "single", "score")])
+    parts = dealt.mapInArrow(_score(model), "first_text long, texts binary, sums binary, ids binary")
+    sums = parts.groupBy("first_text").applyInArrow(_add_up, "doc_id long, n_tokens long, n_known long, single double, score double")
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                        (F.col("single") - F.col("n_tokens") * float(np.log10(model.mass))).alias("base_score"), "score")
