@@ -7,6 +7,7 @@ folder and reads it again, so that a lost executor or a restart costs one stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +24,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the first in the order of the rows.
+    """Keep the document with the smallest id of each group of near duplicates.
 
-    Ids play no part, so repeated rows and documents without an id are compared like all others.
+    Rows are compared one by one, so repeated rows count as copies of each other. A document
+    without an id stays only if its group has none with one.
     """
-    rows = _numbered(spark, docs)
-    copies = simhash.link_near_duplicates(rows, shingle_words=3, max_bits=3).where("doc_id <> component_id")
-    return rows.join(copies.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    rows = _with_keys(spark, docs)
+    groups = simhash.link_near_duplicates(rows, shingle_words=3, max_bits=3).select("doc_id", "component_id")
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"]
+    kept = groups.join(rows.select("doc_id", "own_id"), "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item, those without an id too."""
-    rows = _numbered(spark, docs)
+    rows = _with_keys(spark, docs)
     leaks = decontamination.find_benchmark_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
@@ -49,12 +53,17 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return resharding.balanced_shards(docs, SHARDS, new_output_dir(spark, "shards"))
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` in the struct ``row``, with ``text`` and a number of each row as ``doc_id``. It is written,
-    so that the numbers stay."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text",
-                       F.monotonically_increasing_id().alias("doc_id"))
-    return write_table(rows, new_output_dir(spark, "numbered"))
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` in the struct ``row``, with ``text``, their id as ``own_id`` and a key of each row as
+    ``doc_id``: a 64-bit hash of its place in the files, which is the same whenever they are read."""
+    try:
+        keyed = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_key"))
+    except AnalysisException:
+        # Not read from files as it is.
+        docs = write_table(docs, new_output_dir(spark, "documents"))
+        keyed = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_key"))
+    return keyed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text",
+                        F.col("doc_id").alias("own_id"), F.col("_key").alias("doc_id"))
 
 
 STAGES = [
