@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from storelens.operators.storage import new_output_dir, write_table
 from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
-from storelens.plans import approx, campaigns, experiment_effects, history, ingest, jobs, labels, models, path_credit, patterns, quality
+from storelens.plans import (allocation, approx, campaigns, demand, experiment_effects, history, ingest, jobs, labels, models, path_credit,
+                             patterns, quality)
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
 from storelens.plans import recommendations, repurchase
@@ -402,3 +403,14 @@ def ab_adjusted_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_anytime_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_effects.ab_anytime_test(load_tables(spark, data_dir).orders)
+
+
+def order_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the allocated lines into a fresh folder under the checkpoint folder."""
+    t = load_tables(spark, data_dir)
+    return allocation.write_order_revenue_allocation(t.orders, t.order_changes, t.order_items, new_output_dir(spark, "allocated_lines"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return demand.product_demand_forecast(t.orders, t.order_items, t.products)

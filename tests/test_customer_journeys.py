@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.plans import experiment_effects, path_credit, patterns, products, repurchase
+from storelens.operators.facts import with_year_month
+from storelens.operators.snapshot import orders_snapshot
+from storelens.plans import demand, experiment_effects, path_credit, patterns, products, repurchase
 from storelens.plans.labels import label_conformance
 from storelens.sources.tables import load_tables
 from tests.builders import order, raw_table, table
@@ -217,3 +219,17 @@ def test_csv_load_keeps_rows_with_malformed_values(spark, scratch_dir):
     row = tables.orders.first()
     assert (row.order_id, row.order_date, row.net_amount, row.discount_pct) == (7, "N/A", None, 20)
     assert tables.products.count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf001_dir", "odd_dir"])
+def test_demand_forecast_beats_last_years_month(spark, request, dataset):
+    t = load_tables(spark, request.getfixturevalue(dataset))
+    months = with_year_month(orders_snapshot(t.orders)).select("order_id", "year_month")
+    sold = t.order_items.dropDuplicates(["item_id"]).join(months, "order_id").groupBy("product_id", "year_month").agg(F.sum("quantity").alias("n"))
+    year_ago = sold.where("year_month LIKE '2023%'").select(
+        "product_id", F.regexp_replace("year_month", "^2023", "2024").alias("year_month"), F.col("n").alias("simple"))
+    found = demand.product_demand_forecast(t.orders, t.order_items, t.products)
+    assert found.count() == 3 * t.products.select("product_id").distinct().count()
+    errors = found.join(sold, ["product_id", "year_month"], "left").join(year_ago, ["product_id", "year_month"], "left").fillna(0, ["n", "simple"])
+    ours, simple = errors.agg(F.sum(F.abs(F.col("forecast_units") - F.col("n"))), F.sum(F.abs(F.col("simple") - F.col("n")))).first()
+    assert ours <= 0.9 * float(simple)
