@@ -242,10 +242,12 @@ def read_archives(spark: SparkSession, archives: DataFrame, folder: str, with_pa
 
 
 def outermost(records: DataFrame) -> DataFrame:
-    """``records`` less those whose bytes lie inside another record of the same archive."""
+    """``records`` less those whose bytes lie inside another record of the same archive. Reads
+    them twice, so write them first."""
     earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.coalesce(F.max(F.col("offset") + F.col("length")).over(earlier), F.lit(0))
-    return records.withColumn("_reached", reached).where("offset >= _reached").drop("_reached")
+    reached = F.max(F.col("offset") + F.col("length")).over(earlier)
+    inside = records.select("path", "offset", "length").withColumn("reached", reached).where("offset < reached")
+    return records.join(inside.select("path", "offset"), ["path", "offset"], "left_anti")
 
 
 def damaged_ranges(records: DataFrame, archives: DataFrame) -> DataFrame:
