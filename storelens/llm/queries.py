@@ -44,9 +44,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150 % of the corpus takes from each document, with its
-    source's size and target."""
+    source's size and target and the number of output shards that hold some of it."""
     return mixing.words_taken(_documents(spark, data_dir)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,42 @@ def test_mix_comes_near_its_targets(docs):
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_mix_is_made_of_blocks_in_shards(docs):
+    plan = mixing.MixPlan(block_words=16, shard_blocks=50)
+    texts, rows = texts_of(docs), mixing.mixed_blocks(docs.unionByName(docs.limit(20)), plan).collect()
+    source_of, shards, taken = {r.doc_id: r.source for r in docs.collect()}, defaultdict(list), Counter()
+    for r in rows:
+        shards[r.shard].append(r)
+        taken.update((r.source, w) for w in words_of(r.text))
+        assert r.n_words == len(words_of(r.text)) <= 16
+    assert all(sorted(r.slot for r in s) == list(range(len(s))) for s in shards.values())
+    assert [len(shards[i]) for i in range(len(shards) - 1)] == [50] * (len(shards) - 1)
+    # Only the last block of each source is shorter, and no word comes more than twice as often as in its source.
+    assert sum(r.n_words < 16 for r in rows) <= 2 * len(set(source_of.values()))
+    words = Counter((source_of[i], w) for i, t in texts.items() for w in words_of(t))
+    assert all(n <= 2 * words[k] for k, n in taken.items())
+    # Each shard holds what was drawn for it.
+    order = sorted(set(source_of.values()), key=lambda s: (s is None, s or ""))
+    owed = np.array([sum(r.source == s for r in rows) for s in order])
+    for i, held in shards.items():
+        assert mixing.draw_shard(owed, 50, i, plan.seed)[1].tolist() == [sum(r.source == s for r in held) for s in order]
+    by_doc = {r.doc_id: r for r in mixing.words_taken(docs, plan).collect()}
+    assert sum(r.taken for r in by_doc.values()) == sum(taken.values())
+    assert all((r.shards > 0) == (r.taken > 0) for r in by_doc.values())
+
+
+def test_draws_add_up():
+    owed = np.array([5_000_000_000, 3, 0, 700_000_000_000])
+    before, counts = mixing.draw_shard(owed, 4096, 100_000_000, 3)
+    assert counts.sum() == 4096 and before.sum() == 4096 * 100_000_000
+    owed, upto = np.array([40, 3, 0, 90]), np.zeros(4, dtype=int)
+    for shard in range(14):
+        before, counts = mixing.draw_shard(owed, 10, shard, 3)
+        assert before.tolist() == upto.tolist()
+        upto += counts
+    assert upto.tolist() == owed.tolist()
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     assert mixing.target_words([100, 1000, 1000], [3, 1, 2], 3150, 2) == pytest.approx([200, 2950 / 3, 5900 / 3])
     assert mixing.target_words([0, 10], [3, 1], 15, 2) == [0, 15]
