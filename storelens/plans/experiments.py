@@ -9,8 +9,10 @@ start date and whose variant label equals a listed variant exactly (``a``,
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ DEFAULT_START = "2024-06-01"
 def experiment_rows(orders: DataFrame, start: str = DEFAULT_START, variants=("A", "B")) -> DataFrame:
     """Order rows in the experiment, with their parsed ``order_time``.
 
-    The start bound is compared as a typed timestamp, so Parquet min/max
-    statistics on a parsed date column can skip files.
+    The start bound is also compared with the column as stored, so Parquet min/max
+    statistics can skip files. Valid day text sorts like its day.
     """
+    if orders.schema["order_date"].dataType.typeName() == "string":
+        orders = orders.where(F.col("order_date") >= start)
     timed = orders.withColumn(ORDER_TIME, order_time_of(orders, "order_date"))
     start_ts = F.lit(start).cast("date").cast("timestamp_ntz")
     return timed.filter((F.col(ORDER_TIME) >= start_ts) & F.col("ab_variant").isin(list(variants)))
@@ -245,23 +249,19 @@ def ab_return_rate_test(orders: DataFrame, start: str = DEFAULT_START, control:
     return out.withColumn("p_value", normal_p_udf(F.col("z_statistic")))
 
 
-def _poisson_one_thresholds(max_k: int = 12) -> list[float]:
-    """Cumulative probabilities P(K <= k) of a Poisson(1) variable."""
-    out, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(max_k + 1):
-        acc += term
-        out.append(acc)
-        term /= (k + 1)
-    return out
-
-
-def poisson_weight(u: Column) -> Column:
-    """Poisson(1) draw from a uniform ``u`` by inverting the distribution."""
-    thresholds = _poisson_one_thresholds()
-    expr = F.lit(len(thresholds))
-    for k in reversed(range(len(thresholds))):
-        expr = F.when(u < thresholds[k], k).otherwise(expr)
-    return expr
+def _resampled_sums(replicates: int, seed: int):
+    """For each batch of ``side``, ``net_amount`` and ``n`` equal rows, the resampled row counts
+    and sums of amounts in every replicate."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            count, total = np.zeros((2, replicates), dtype=np.int64), np.zeros((2, replicates))
+            for side, amount, n in zip(batch["side"], batch["net_amount"], batch["n"]):
+                cents = int(amount * 100)
+                drawn = np.random.default_rng([seed, side, int(cents < 0), abs(cents)]).poisson(n, replicates)
+                count[side] += drawn
+                total[side] += drawn * float(amount)
+            yield pd.DataFrame({"b": np.arange(replicates), "n_c": count[0], "x_c": total[0], "n_t": count[1], "x_t": total[1]})
+    return run
 
 
 def ab_bootstrap_aov_interval(orders: DataFrame, start: str = DEFAULT_START, control: str = "A",
@@ -270,25 +270,17 @@ def ab_bootstrap_aov_interval(orders: DataFrame, start: str = DEFAULT_START, con
     """Bootstrap confidence interval of treatment minus control mean order
     value (row means of non-null ``net_amount``).
 
-    A Poisson bootstrap: every row receives an independent Poisson(1) weight
-    per replicate, drawn from a hash of the row and the replicate number, so
-    replicates need no resampling shuffle and are reproducible. Weighted sums
-    are aggregated per (variant, replicate) map-side; only ``replicates`` rows
-    per variant are shuffled.
+    A Poisson bootstrap: in each replicate every row counts as often as a
+    Poisson(1) draw says. Equal amounts of a variant are counted first, and n of them draw
+    once from Poisson(n), which is the same as n draws. So the work follows
+    the number of distinct amounts, and only sums per replicate are shuffled.
+    Draws are seeded by variant and amount, so reruns agree.
     """
     rows = experiment_rows(orders, start, (control, treatment)).filter(F.col("net_amount").isNotNull())
     x = F.col("net_amount").cast("double")
-    rep = rows.select("ab_variant", x.alias("x"), "order_id", "customer_id", "ingested_at", "net_amount",
-                      F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    h = F.xxhash64(F.lit(seed), "b", "order_id", "customer_id", "ingested_at", "net_amount", "ab_variant")
-    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
-    weighted = rep.withColumn("w", poisson_weight(u))
-    per = weighted.groupBy("b").agg(
-        F.sum(F.when(F.col("ab_variant") == control, F.col("w") * F.col("x"))).alias("sx_c"),
-        F.sum(F.when(F.col("ab_variant") == control, F.col("w"))).alias("sw_c"),
-        F.sum(F.when(F.col("ab_variant") == treatment, F.col("w") * F.col("x"))).alias("sx_t"),
-        F.sum(F.when(F.col("ab_variant") == treatment, F.col("w"))).alias("sw_t"),
-    )
+    amounts = rows.groupBy((F.col("ab_variant") == treatment).cast("int").alias("side"), "net_amount").agg(F.count(F.lit(1)).alias("n"))
+    per = amounts.mapInPandas(_resampled_sums(replicates, seed), "b int, n_c long, x_c double, n_t long, x_t double").groupBy(
+        "b").agg(F.sum("x_c").alias("sx_c"), F.sum("n_c").alias("sw_c"), F.sum("x_t").alias("sx_t"), F.sum("n_t").alias("sw_t"))
     diffs = per.select((F.try_divide("sx_t", "sw_t") - F.try_divide("sx_c", "sw_c")).alias("d"))
     alpha = (1 - confidence) / 2
     ci = diffs.agg(F.struct(

@@ -4,17 +4,14 @@ the change feed and run-by-run incremental loading with a committed mark."""
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storelens.functions.columns import order_daytime
+from storelens.operators.runs import RunTables, even_cutoffs
 from storelens.operators.snapshot import (
     apply_changes,
     combine_summaries,
@@ -24,7 +21,6 @@ from storelens.operators.snapshot import (
     snapshot_quarantine,
     unknown_order_changes,
 )
-from storelens.operators.storage import publish_file
 from storelens.sources.schemas import RAW_SCHEMAS, TABLE_NAMES
 from storelens.sources.tables import normalize_columns, read_raw
 
@@ -99,118 +95,38 @@ def write_order_changes_upsert(orders: DataFrame, changes: DataFrame, output_dir
     return orders.sparkSession.read.parquet(table_path).orderBy("order_id")
 
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("number", T.LongType()),
-    T.StructField("high_water_mark", T.StringType()),
-    T.StructField("summary_paths", T.StringType()),
-    T.StructField("columns", T.StringType()),
-])
-
-
 class IncrementalOrderIngest:
     """Run-by-run loading of newly landed order rows into the snapshot.
 
-    State under ``state_dir``: ``summary/<attempt>/`` holds a delivery summary
-    written by one run attempt, and ``commits/<n>.json`` records the n-th committed
-    run: its high-water mark (the cutoff) and the list of summaries that
-    together hold every committed row. A run reads the last commit, summarises
-    only the rows with ``mark < ingested_at <= cutoff``, writes that summary to
-    a fresh attempt folder and only then writes the next commit record, which
-    lists the earlier summaries and the new one. A run therefore writes in
-    proportion to its new rows, not to the whole table.
-
-    Summaries merge associatively, so the snapshot combines the listed ones on
-    read. Once a commit would list ``compact_every`` summaries, the run instead
-    writes one compacted summary of all of them, which bounds the list and the
-    work of reading it. A run stopped before its commit leaves no visible
-    change; its rerun starts from the same commit and reaches the same state.
+    A run writes one row for each order among its new rows: the delivery summary. Summaries of
+    several runs combine like those of one, so the snapshot is read from all of them, a
+    run's work follows its new rows, and rows that are summarised twice change nothing.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 8):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.commit_dir = os.path.join(state_dir, "commits")
-        self.compact_every = max(1, compact_every)
-
-    def last_commit(self) -> dict | None:
-        """The latest commit record, read with Spark so any shared file
-        system works; None before the first commit."""
-        try:
-            records = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.commit_dir, "*.json"))
-            row = records.orderBy(F.desc("number")).first()
-        except AnalysisException:
-            return None
-        if row is None:
-            return None
-        out = row.asDict()
-        out["columns"] = json.loads(out["columns"])
-        out["summary_paths"] = json.loads(out["summary_paths"])
-        return out
-
-    def _combined(self, paths: list[str]) -> DataFrame:
-        stacked = self.spark.read.parquet(*paths)
-        return stacked if len(paths) == 1 else combine_summaries(stacked)
-
-    def write_run(self, orders: DataFrame, cutoff: str) -> list[str]:
-        """Summarise the new rows up to ``cutoff`` into a fresh attempt folder;
-        returns the summary list the run's commit should record. Nothing is
-        visible until :meth:`commit`."""
-        commit = self.last_commit()
-        new_rows = orders.filter(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-        previous: list[str] = []
-        if commit is not None:
-            mark = F.lit(commit["high_water_mark"]).cast("timestamp_ntz")
-            new_rows = new_rows.filter(F.col("ingested_at") > mark)
-            previous = commit["summary_paths"]
-        summary = delivery_summary(new_rows)
-        path = os.path.join(self.state_dir, "summary", uuid.uuid4().hex)
-        if previous and len(previous) + 1 >= self.compact_every:
-            stacked = self.spark.read.parquet(*previous).unionByName(summary)
-            combine_summaries(stacked).write.mode("errorifexists").parquet(path)
-            return [path]
-        summary.write.mode("errorifexists").parquet(path)
-        return [*previous, path]
-
-    def commit(self, summary_paths: list[str], cutoff: str, columns: list[str]) -> dict:
-        """Record the run after its data. The record is written to a fresh
-        attempt folder and then moved to ``commits/<n>.json`` in one step. The move
-        fails if that record exists, so two concurrent runs cannot both commit the
-        same step, and what a stopped run leaves behind blocks no later one."""
-        commit = self.last_commit()
-        number = 0 if commit is None else commit["number"] + 1
-        record = {"number": number, "high_water_mark": cutoff, "summary_paths": json.dumps(summary_paths),
-                  "columns": json.dumps(columns)}
-        attempt = os.path.join(self.state_dir, "attempts", uuid.uuid4().hex)
-        self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.json(attempt)
-        publish_file(self.spark, attempt, os.path.join(self.commit_dir, f"{number}.json"))
-        record["columns"] = columns
-        record["summary_paths"] = summary_paths
-        return record
-
-    def run(self, orders: DataFrame, cutoff: str) -> dict:
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.runs = RunTables(spark, state_dir)
+
+    def write_run(self, orders: DataFrame, cutoff: str) -> str:
+        """Summarise the rows up to ``cutoff`` that landed since the last run; returns the
+        run's name. Nothing is visible until the run is committed."""
+        run = self.runs.new_run()
+        self.runs.write("deliveries", run, delivery_summary(self.runs.landed(orders, "ingested_at", cutoff)))
+        return run
+
+    def run(self, orders: DataFrame, cutoff: str) -> None:
         """One complete run: summarise rows up to ``cutoff`` and commit."""
-        paths = self.write_run(orders, cutoff)
-        return self.commit(paths, cutoff, orders.columns)
+        self.runs.commit(self.write_run(orders, cutoff), cutoff)
 
     def snapshot(self) -> DataFrame:
         """The committed snapshot: one current row per unambiguous order."""
-        commit = self.last_commit()
-        if commit is None:
-            raise RuntimeError("no committed run yet")
-        summary = self._combined(commit["summary_paths"])
-        return snapshot_from_summary(summary, commit["columns"]).orderBy("order_id")
+        summary = combine_summaries(self.runs.read("deliveries"))
+        columns = ["order_id", *summary.schema["hi"].dataType["row"].dataType.names]
+        return snapshot_from_summary(summary, columns).orderBy("order_id")
 
 
 def ingest_in_runs(spark: SparkSession, orders: DataFrame, state_dir: str, runs: int = 4) -> DataFrame:
-    """Load ``orders`` in ``runs`` runs with cutoffs at equal-count quantiles
-    of ``ingested_at`` (the last at the greatest), returning the snapshot."""
-    probs = [i / runs for i in range(1, runs)]
-    bounds = orders.agg(
-        F.percentile_approx("ingested_at", probs, 1000).alias("cuts") if probs else F.lit(None).alias("cuts"),
-        F.max("ingested_at").alias("last"),
-    ).first()
-    cutoffs = [str(c) for c in (bounds["cuts"] or [])] + [str(bounds["last"])]
+    """Load ``orders`` in ``runs`` runs of about equal size and return the snapshot."""
     job = IncrementalOrderIngest(spark, state_dir)
-    for cutoff in cutoffs:
+    for cutoff in even_cutoffs(orders, "ingested_at", runs):
         job.run(orders, cutoff)
     return job.snapshot()

@@ -17,7 +17,7 @@ from storelens.plans import (allocation, approx, campaigns, demand, experiment_e
                              patterns, quality)
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
-from storelens.plans import recommendations, repurchase
+from storelens.plans import recommendations, repurchase, sales_mart
 from storelens.plans import revenue as rev
 from storelens.sources.schemas import TABLE_NAMES
 from storelens.sources.tables import load_tables, read_raw
@@ -326,7 +326,8 @@ def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.customer_kmeans_segments(load_tables(spark, data_dir).orders)
+    t = load_tables(spark, data_dir)
+    return models.customer_kmeans_segments(t.orders, t.customers)
 
 
 def customer_next_year_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,6 +412,14 @@ def order_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.write_order_revenue_allocation(t.orders, t.order_changes, t.order_items, new_output_dir(spark, "allocated_lines"))
 
 
+def sales_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the sales table up to date in three runs in a fresh state folder."""
+    t = load_tables(spark, data_dir)
+    conformed = labels.label_conformance({name: read_raw(spark, data_dir, name) for name in ("customers", "products")})
+    return sales_mart.refresh_in_runs(t.orders, t.order_changes, sales_mart.Lookups(t.order_items, t.products, t.customers, conformed),
+                                      new_output_dir(spark, "sales_mart"))
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return demand.product_demand_forecast(t.orders, t.order_items, t.products)

@@ -15,6 +15,8 @@ from storelens.operators.snapshot import (
     snapshot_quarantine,
 )
 from storelens.plans import ingest
+from storelens.plans.labels import label_conformance
+from storelens.plans.sales_mart import Lookups, SalesMart
 from storelens.sources.tables import load_tables
 from tests.builders import order, raw_table, table
 
@@ -105,20 +107,41 @@ def test_incremental_ingest_survives_a_stopped_run(spark, sf001_dir, scratch_dir
     last = str(orders.agg(F.max("ingested_at")).first()[0])
     job.run(orders, cuts[0])
     job.write_run(orders, cuts[1])  # stopped before its commit
-    assert job.last_commit()["high_water_mark"] == cuts[0]
+    assert str(job.runs.cutoff()) == cuts[0]
     job.run(orders, cuts[1])
     job.run(orders, last)
     job.run(orders, last)  # a rerun with nothing new changes nothing
     assert sorted(job.snapshot().collect()) == sorted(orders_snapshot(orders).collect())
 
 
-def test_incremental_ingest_compacts_its_summaries(spark, sf001_dir, scratch_dir):
-    orders = load_tables(spark, sf001_dir).orders
-    job = ingest.IncrementalOrderIngest(spark, os.path.join(scratch_dir, "state"), compact_every=3)
-    probs = [i / 7 for i in range(1, 7)]
-    cuts = [str(c) for c in orders.agg(F.percentile_approx("ingested_at", probs, 1000)).first()[0]]
-    cuts.append(str(orders.agg(F.max("ingested_at")).first()[0]))
-    lengths = [len(job.run(orders, cut)["summary_paths"]) for cut in cuts]
-    # Each run adds one summary; the third in a list folds them into one.
-    assert lengths == [1, 2, 1, 2, 1, 2, 1]
-    assert sorted(job.snapshot().collect()) == sorted(orders_snapshot(orders).collect())
+def test_sales_table_follows_changed_orders(spark, scratch_dir):
+    """Orders that move to another month, customer or line total leave their old groups, also after a stop."""
+    orders = table(spark, "store_orders", [
+        order(1, net_amount=10), order(2, net_amount=5, customer_id=2),
+        order(1, net_amount=12, order_date="2024-02-03", ingested_at="2024-02-10 00:00:00"),
+        order(3, net_amount=7, ingested_at="2024-02-10 00:00:00")])
+    changes = table(spark, "order_changes", [
+        {"change_id": 1, "order_id": 2, "changed_at": "2024-03-01 00:00:00", "is_returned": 1},
+        {"change_id": 2, "order_id": 3, "changed_at": "2024-01-20 00:00:00", "net_amount": 8}])
+    customers = table(spark, "customers", [{"customer_id": 1, "region": "North"}, {"customer_id": 1, "region": "north "},
+                                           {"customer_id": 2, "region": "North"}, {"customer_id": 2, "region": "South"}])
+    products = table(spark, "products", [{"product_id": 1, "category": "Toys"}, {"product_id": 2, "category": "Books"}])
+    items = table(spark, "order_items", [{"item_id": 1, "order_id": 1, "product_id": 1, "line_total": 3},
+                                         {"item_id": 2, "order_id": 1, "product_id": 2, "line_total": 1}])
+    raw = {"customers": customers.withColumnRenamed("acquisition_channel", "acquisition_chan"), "products": products}
+    lookups = Lookups(items, products, customers, label_conformance(raw))
+    mart = SalesMart(spark, scratch_dir)
+
+    def sales():
+        return [(r.year_month, r.region, r.category, r.total_orders, float(r.net_revenue), float(r.returned_revenue))
+                for r in mart.table().collect()]
+
+    mart.run(orders, changes, lookups, "2024-01-31 00:00:00")
+    assert sales() == [("2024-01", None, None, 1, 5, 0), ("2024-01", "North", "Books", 1, 2.5, 0), ("2024-01", "North", "Toys", 1, 7.5, 0)]
+    mart.write_run(orders, changes, lookups, "2024-02-28 00:00:00")  # stopped before its commit
+    assert len(sales()) == 3
+    mart.run(orders, changes, lookups, "2024-02-28 00:00:00")
+    mart.run(orders, changes, lookups, "2024-03-31 00:00:00")
+    mart.run(orders, changes, lookups, "2024-03-31 00:00:00")  # a rerun with nothing new changes nothing
+    assert sales() == [("2024-01", None, None, 1, 5, 5), ("2024-01", "North", None, 1, 8, 0),
+                       ("2024-02", "North", "Books", 1, 3, 0), ("2024-02", "North", "Toys", 1, 9, 0)]

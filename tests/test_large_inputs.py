@@ -62,21 +62,20 @@ def test_ingest_goes_on_after_a_stop_within_the_commit(spark, scratch_dir):
     orders = table(spark, "store_orders", [order(1), order(2, ingested_at="2024-02-01 00:00:00")])
     job = ingest.IncrementalOrderIngest(spark, os.path.join(scratch_dir, "state"))
     job.run(orders, "2024-01-20 00:00:00")
-    # What a run leaves behind that stops while it writes its record.
-    os.makedirs(os.path.join(scratch_dir, "state", "commits", "1", "_temporary"))
-    os.makedirs(os.path.join(scratch_dir, "state", "attempts", "stopped", "_temporary"))
+    # What a run leaves behind that stops while it writes its rows or its cutoff.
+    os.makedirs(os.path.join(scratch_dir, "state", "committed", "_temporary", "0"))
+    os.makedirs(os.path.join(scratch_dir, "state", "deliveries", "run=stopped", "_temporary"))
     job.run(orders, "2024-03-01 00:00:00")
     assert [r.order_id for r in job.snapshot().collect()] == [1, 2]
 
 
-def test_one_of_two_runs_commits_a_step(spark, scratch_dir):
-    orders = table(spark, "store_orders", [order(1)])
-    job, other = (ingest.IncrementalOrderIngest(spark, os.path.join(scratch_dir, "state")) for _ in range(2))
-    paths, late = job.write_run(orders, "2024-01-20 00:00:00"), other.write_run(orders, "2024-01-20 00:00:00")
-    other.last_commit = lambda: None  # it looked before the first run committed
-    job.commit(paths, "2024-01-20 00:00:00", orders.columns)
-    with pytest.raises(Exception, match="exist"):
-        other.commit(late, "2024-01-20 00:00:00", orders.columns)
+def test_rows_summarised_by_two_runs_count_once(spark, scratch_dir):
+    orders = table(spark, "store_orders", [order(1), order(2, net_amount=1), order(2, net_amount=2)])
+    job = ingest.IncrementalOrderIngest(spark, os.path.join(scratch_dir, "state"))
+    names = [job.write_run(orders, "2024-01-20 00:00:00") for _ in range(2)]
+    for name in names:
+        job.runs.commit(name, "2024-01-20 00:00:00")
+    assert [r.order_id for r in job.snapshot().collect()] == [1]
 
 
 def test_snapshot_and_quarantine_are_written(spark, scratch_dir):

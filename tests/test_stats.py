@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelens.functions.stats import chi_square_1df_p, normal_two_sided_p, student_t_two_sided_p
 from storelens.plans import experiments as exp
 from storelens.sources.tables import load_tables
+from tests.builders import order, table
 
 
 @pytest.mark.parametrize("t,df,p", [(2.0, 10, 0.07338803), (1.0, 1, 0.5), (2.228, 10, 0.05), (0.0, 5, 1.0)])
@@ -94,3 +95,11 @@ def test_shuffle_partitions_follow_the_shuffle_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(1000 * TARGET_PARTITION_BYTES) == 1000
     assert shuffle_partitions_for(1000 * TARGET_PARTITION_BYTES + 1) == 1001
+
+
+def test_bootstrap_resamples_equal_rows_independently(spark):
+    # 400 equal orders of 10 and 400 of 30 in A: the mean of A varies by 10 / sqrt(800).
+    rows = [order(i, net_amount=10 + 20 * (i % 2), ab_variant="A", order_date="2024-07-01") for i in range(800)]
+    rows += [order(1000 + i, net_amount=20, ab_variant="B", order_date="2024-07-01") for i in range(50)]
+    r = exp.ab_bootstrap_aov_interval(table(spark, "store_orders", rows), replicates=2000).first()
+    assert abs(r.bootstrap_std_error - 10 / 800 ** 0.5) < 0.03
