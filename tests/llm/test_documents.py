@@ -200,6 +200,34 @@ def test_benchmark_items_with_other_numbers(spark):
     assert found == {1: False, 2: True}
 
 
+def test_benchmark_slots_of_several_words(spark):
+    # Made-up questions; in the documents every slot has a filler of another length or form.
+    ask = ("{0} has {1} green pens in a box. {0} gives {1} of them to {2} and keeps the others. How many pens stay in the box?",
+           "On the way to school {0} counts {1} blue cars, and then {2} counts twice as many blue cars on the way home.",
+           "A train with {1} seats leaves at noon. {0} and {2} take it each day, though {0} has to stand in it.")
+    items = spark.createDataFrame([(i, t.format("Anton", 5, "Mia")) for i, t in enumerate(ask)], "item_id long, text string")
+    fill = [("Jean Luc", "six", "Ann Marie Stone"), ("Bo", "twenty-one", "Jean Luc"), ("Ann Marie Stone", "one hundred", "Bo"),
+            ("Anton", "5", "Mia"), ("Jean Luc", 77, "Bo")]
+    rows = [(10 * i + j, f"We read it to Carl. {t.format(*f)} Then we left.") for i, t in enumerate(ask) for j, f in enumerate(fill)]
+    wrong = "Jean Luc has six green pens in a box. Tom Hill gives nine of them to Bo and keeps the others. How many pens stay in the box?"
+    docs = spark.createDataFrame(rows + [(90, wrong)], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(d, d // 10, d % 10 != 3) for d, _ in rows]
+
+
+def test_names_beside_a_benchmark_item(spark):
+    # A made-up question that begins and ends with a name.
+    ask = "Anton walks along the old river path until he meets his friend Mia"
+    items = spark.createDataFrame([(1, ask)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"It was Carl {ask} Stone who asked"), (2, ask)], "doc_id long, text string")
+    assert {(r.doc_id, r.changed) for r in decontamination.find_benchmark_items(docs, items).collect()} == {(1, False), (2, False)}
+
+
+def test_benchmark_blocks_follow_bytes():
+    rows = [{"text": "é" * n} for n in (3, 3, 50, 1, 1)]
+    assert [len(b) for b in decontamination._blocks(rows, 12)] == [2, 1, 2]
+
+
 def test_short_and_numeric_benchmark_items(spark):
     # Made-up questions: short, a series, mostly numbers with one plain window, and one window long.
     texts = ["What is 7 times 8?", "2 4 6 8 10 12 14 16 18 20", "Add up all of the numbers in this list: " + " ".join(map(str, range(40))),
