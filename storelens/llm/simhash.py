@@ -11,6 +11,8 @@ within ``max_bits`` are found without comparing everything with everything:
   differ by no more than the radius. Nearer ones go to the left branch, the others
   to the right, together with the left ones that lie within the radius of the
   border. So each close pair meets in some leaf.
+* Fingerprints that a half can't part well, as they hardly differ in it, are parted by
+  their distance in all 64 bits, with the full radius.
 * Leaves are shards: each is searched exactly, by full distance, in one task, and
   returns one link for each linked fingerprint instead of all pairs.
 
@@ -20,7 +22,6 @@ The trees are built from a bounded sample; every fingerprint passes through them
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -79,54 +80,72 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return texts.mapInArrow(_fingerprint_rows(shingle_words), "doc_id long, bits long")
 
 
-@dataclass
-class VantageTree:
-    """Routes fingerprints to leaves. ``nodes`` holds (vantage point, distance,
-    left, right); a child below 0 is leaf ``-child - 1``."""
+_NODE = np.dtype([("vantage", "u8"), ("mask", "u8"), ("radius", "i8"), ("split", "i8"), ("left", "i8"), ("right", "i8")])
+
 
-    mask: int
-    radius: int
-    nodes: list[tuple[int, int, int, int]] = field(default_factory=list)
-    leaves: int = 0
+def _distance(points: np.ndarray, vantage: np.ndarray | np.uint64, mask: np.ndarray | np.uint64) -> np.ndarray:
+    return np.bitwise_count((points ^ vantage) & mask).astype(np.int64)
 
-    def distance(self, points: np.ndarray, vantage: int) -> np.ndarray:
-        return np.bitwise_count((points ^ np.uint64(vantage)) & np.uint64(self.mask)).astype(np.int64)
 
-    def grow(self, sample: np.ndarray, leaf_sample: int, rng: np.random.Generator) -> int:
+class VantageTree:
+    """Routes fingerprints to leaves.
+
+    ``nodes`` holds each node's vantage point, the bits that count and the search radius in
+    them, the distance at which it parts, and its children; a child below 0 is leaf
+    ``-child - 1``. ``sample`` shapes the tree, with leaves of about ``leaf_sample`` of it.
+    """
+
+    def __init__(self, mask: int, max_bits: int, sample: np.ndarray, leaf_sample: int, rng: np.random.Generator):
+        self.leaves = 0
+        self._leaf_sample, self._rng = leaf_sample, rng
+        self._measures = [(np.uint64(mask), max_bits // 2), (np.uint64(HALVES[0] | HALVES[1]), max_bits)]
+        rows: list[tuple] = []
+        self.root = self._grow(sample, rows)
+        self.nodes = np.array(rows, dtype=_NODE)
+
+    def _best_split(self, sample: np.ndarray, mask: np.uint64, radius: int) -> tuple[int, np.uint64, int]:
+        """The size of the larger branch, vantage point and distance, for the smallest such branch."""
+        best = (len(sample) + 1, sample[0], 0)
+        for vantage in self._rng.choice(sample, size=8):
+            below = np.cumsum(np.bincount(_distance(sample, vantage, mask), minlength=65))[:64]
+            right = len(sample) - np.concatenate((np.zeros(radius, dtype=np.int64), below))[:64]
+            larger = np.maximum(below, right)
+            split = int(np.argmin(larger))
+            if larger[split] < best[0]:
+                best = (int(larger[split]), vantage, split + 1)
+        return best
+
+    def _grow(self, sample: np.ndarray, rows: list[tuple]) -> int:
         """Build the branch for ``sample`` and return its number."""
-        best = None
-        if len(sample) > leaf_sample:
-            for vantage in rng.choice(sample, size=8):
-                far = self.distance(sample, int(vantage))
-                below = np.cumsum(np.bincount(far, minlength=66))
-                for split in range(1, 65):
-                    left, right = below[split - 1], len(sample) - (below[split - 1 - self.radius] if split > self.radius else 0)
-                    if best is None or max(left, right) < best[0]:
-                        best = (max(left, right), int(vantage), split)
-        if best is None or best[0] > 0.85 * len(sample):
-            self.leaves += 1
-            return -self.leaves
-        _, vantage, split = best
-        far, place = self.distance(sample, vantage), len(self.nodes)
-        self.nodes.append((vantage, split, 0, 0))
-        left = self.grow(sample[far < split], leaf_sample, rng)
-        right = self.grow(sample[far >= split - self.radius], leaf_sample, rng)
-        self.nodes[place] = (vantage, split, left, right)
-        return place
-
-    def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that gets some of ``points``, with their indexes."""
-        waiting = [(0 if self.nodes else -1, np.arange(len(points)))]
-        while waiting:
-            node, index = waiting.pop()
-            if not len(index):
-                continue
-            if node < 0:
-                yield -node - 1, index
-                continue
-            vantage, split, left, right = self.nodes[node]
-            far = self.distance(points[index], vantage)
-            waiting += [(left, index[far < split]), (right, index[far >= split - self.radius])]
+        for mask, radius in self._measures if len(sample) > self._leaf_sample else ():
+            larger, vantage, split = self._best_split(sample, mask, radius)
+            if larger <= 0.85 * len(sample):
+                far, place = _distance(sample, vantage, mask), len(rows)
+                rows.append(())
+                left = self._grow(sample[far < split], rows)
+                right = self._grow(sample[far >= split - radius], rows)
+                rows[place] = (vantage, mask, radius, split, left, right)
+                return place
+        self.leaves += 1
+        return -self.leaves
+
+    def route(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf that a point belongs to, with the point's index.
+
+        All points go down one level at a time, so the work follows the leaves they reach.
+        """
+        index = np.arange(len(points))
+        place = np.full(len(points), self.root)
+        found = [(place[:0], index[:0])]
+        while len(index):
+            ended = place < 0
+            found.append((-place[ended] - 1, index[ended]))
+            index, node = index[~ended], self.nodes[place[~ended]]
+            far = _distance(points[index], node["vantage"], node["mask"])
+            left, right = far < node["split"], far >= node["split"] - node["radius"]
+            place = np.concatenate((node["left"][left], node["right"][right]))
+            index = np.concatenate((index[left], index[right]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def _to_leaves(trees: list[VantageTree]):
@@ -134,11 +153,11 @@ def _to_leaves(trees: list[VantageTree]):
         for batch in batches:
             points = batch.column("bits").to_numpy(zero_copy_only=False).view(np.uint64)
             for number, tree in enumerate(trees):
-                for leaf, index in tree.route(points):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(index), leaf * len(trees) + number)),
-                         *(c.take(pa.array(index)) for c in (batch.column("bits"), batch.column("node")))],
-                        ["leaf", "bits", "node"])
+                leaf, index = tree.route(points)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(leaf * len(trees) + number),
+                     *(c.take(pa.array(index)) for c in (batch.column("bits"), batch.column("node")))],
+                    ["leaf", "bits", "node"])
     return run
 
 
@@ -184,10 +203,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     every = max(1, min(leaf_rows // SAMPLE_PER_LEAF, total), -(-total // MAX_SAMPLE))
     sample = nodes.where(F.pmod(F.xxhash64("bits"), F.lit(every)) == 0).select("bits").toArrow().column("bits")
     sample = np.sort(sample.to_numpy().astype(np.int64).view(np.uint64))
-    trees = []
-    for mask in HALVES:
-        trees.append(VantageTree(mask, max_bits // 2))
-        trees[-1].grow(sample, max(1, leaf_rows // every), np.random.default_rng(7))
+    trees = [VantageTree(mask, max_bits, sample, max(1, leaf_rows // every), np.random.default_rng(7)) for mask in HALVES]
     linked = (nodes.mapInArrow(_to_leaves(trees), "leaf long, bits long, node long")
               .groupBy("leaf").applyInPandas(_link_leaf(max_bits), "a long, b long"))
     roots = smallest_reachable(linked)

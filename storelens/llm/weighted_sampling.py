@@ -117,7 +117,8 @@ def fingerprint_with_edit(docs: DataFrame, samples: int = SAMPLES, edited: Calla
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("place_key"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     cuts = sorted(set(texts.approxQuantile("place_key", [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)))
-    borders = F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>")
+    # One literal, however many slices there are; the optimizer turns it into an array once.
+    borders = F.array_remove(F.split(F.lit(",".join(str(int(c)) for c in cuts)), ","), "").cast("array<bigint>")
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(1, len(cuts).bit_length())))])
     # Binary search for the number of borders at or below the id.
     sliced = texts.withColumn("slice", F.aggregate(

@@ -78,15 +78,27 @@ def test_vantage_trees_bring_close_pairs_together():
     near = np.concatenate((points, points ^ flips))
     met = np.zeros(len(points), dtype=bool)
     for mask in simhash.HALVES:
-        tree = simhash.VantageTree(mask, 1)
-        tree.grow(near[::3], 40, rng)
+        tree = simhash.VantageTree(mask, 3, near[::3], 40, rng)
         assert tree.leaves > 8
-        for _, index in tree.route(near):
-            both = np.intersect1d(index[index < len(points)], index[index >= len(points)] - len(points))
-            met[both] = True
+        leaf, index = tree.route(near)
+        pairs = leaf * len(points) + index % len(points)
+        met[np.intersect1d(pairs[index < len(points)], pairs[index >= len(points)]) % len(points)] = True
     assert met.all()
 
 
+@pytest.mark.parametrize("mask", simhash.HALVES)
+def test_vantage_trees_part_fingerprints_that_share_a_half(mask):
+    rng = np.random.default_rng(2)
+    points = np.unique(rng.integers(0, 1 << 63, 20_000, dtype=np.uint64) & np.uint64(mask ^ (1 << 64) - 1))
+    tree = simhash.VantageTree(mask, 3, points, 500, rng)
+    leaf, index = tree.route(points)
+    assert set(index.tolist()) == set(range(len(points)))
+    assert np.bincount(leaf).max() < len(points) / 4
+    near = np.bitwise_count(points[:50, None] ^ points) <= 3
+    held = [set(leaf[index == i].tolist()) for i in range(50)]
+    assert all(held[a] & set(leaf[index == b].tolist()) for a, b in zip(*np.nonzero(near)))
+
+
 def test_fingerprints_estimate_similarity(docs):
     texts = texts_of(docs)
     order = sorted(texts)
@@ -103,6 +115,18 @@ def test_fingerprints_estimate_similarity(docs):
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.12
 
 
+def test_fingerprint_plan_does_not_grow_with_partitions(spark, docs):
+    before, sizes = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (8, 400):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            plan = weighted_sampling.fingerprint_with_edit(docs)._jdf.queryExecution().analyzed()
+            sizes.append(len(re.sub(r"[-\d]+(,[-\d]+)+", "", plan.toString())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sizes[1] < 1.05 * sizes[0]
+
+
 def test_fingerprints_need_no_python(docs):
     plan = weighted_sampling.fingerprint_with_edit(docs.limit(5))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
