@@ -7,6 +7,7 @@ from storelens.plans import customers as cust
 from storelens.plans import experiments as exp
 from storelens.plans import marketing as mkt
 from storelens.plans import products as prod
+from storelens.plans.recommendations import product_recommendations
 from tests.builders import order, table
 
 
@@ -159,3 +160,17 @@ def test_attach_rate_is_directional_and_counts_orders_once(spark):
         ("2024-05", "Books", "Toys", 1, 1, 100.0),
         ("2024-05", "Toys", "Books", 3, 1, 33.33),
     ]
+
+
+def test_recommendations_follow_similar_customers(spark):
+    # Customers 1 to 3 buy mostly toys (10 to 12), 4 to 6 books (20, 21), which have more buyers in all.
+    bought = {1: (10, 11), 2: (10, 12), 3: (11, 12), 4: (20, 21), 5: (20, 21), 6: (20, 21)}
+    o = table(spark, "store_orders", [order(c, c) for c in bought] + [order(9, 9, order_date="2024-11-01")])
+    p = table(spark, "products", [
+        {"product_id": i, "category": "Toys" if i < 20 else "Books", "list_price": 1} for i in (10, 11, 12, 20, 21, 30)])
+    lines = [(c, i) for c, own in bought.items() for i in own] + [(9, 30)]
+    items = table(spark, "order_items", [
+        {"item_id": n, "order_id": c, "product_id": i, "quantity": 1} for n, (c, i) in enumerate(lines)])
+    rows = [tuple(r) for r in product_recommendations(items, p, o, k=2).collect()]
+    assert [r for r in rows if r[0] in (1, 4)] == [(1, 1, 12), (1, 2, 20), (4, 1, 10), (4, 2, 11)]
+    assert {r[0] for r in rows} == set(bought)
