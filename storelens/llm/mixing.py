@@ -207,7 +207,8 @@ def choose_blocks(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame
     shards = spark.range(-(-sum(owed) // plan.shard_blocks))
     slots = shards.mapInPandas(_slots(np.array(owed, dtype=np.int64), np.array(n_blocks, dtype=np.int64), plan),
                                "shard long, slot long, source_no int, block long, pass long")
-    return documents, slots
+    # The planner takes the slots for as few rows as there are shards, and would broadcast them all.
+    return documents, slots.hint("shuffle_hash")
 
 
 def _fill_slots(docs: DataFrame, documents: DataFrame, slots: DataFrame, plan: MixPlan) -> DataFrame:

@@ -146,6 +146,13 @@ def test_mix_comes_near_its_targets(docs):
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_slots_of_the_mix_are_not_broadcast(docs):
+    for mix in (mixing.words_taken, mixing.mixed_blocks, mixing.mixed_documents):
+        plan = mix(docs)._jdf.queryExecution().executedPlan().toString()
+        assert [line for line in plan.splitlines() if "Join [source_no" in line and "block" in line and "ShuffledHashJoin" in line]
+        assert not [line for line in plan.splitlines() if "BroadcastHashJoin [source_no" in line and "block" in line]
+
+
 def test_mix_is_made_of_blocks_in_shards(docs):
     plan = mixing.MixPlan(block_words=16, shard_blocks=50)
     texts, rows = texts_of(docs), mixing.mixed_blocks(docs.unionByName(docs.limit(20)), plan).collect()
