@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from decimal import Decimal
+from itertools import takewhile
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +56,60 @@ def product_basket_rules(order_items: DataFrame, products: DataFrame, min_share:
         confidence.alias("confidence"), (confidence / (F.col("alone") / n)).alias("lift"))
 
 
+def _next_purchases(sequences: pa.ListArray, categories: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each customer next buys each category, for a batch of ``sequences`` (days of categories).
+
+    A customer has one place before their first day and one for each day; places are numbered
+    through the batch. Returns the customers' first places, and a table with a row for each
+    place and a column for each category: the place of the next day with it, or the last row's
+    number if there is none.
+    """
+    days = sequences.flatten()
+    n_days, n_items = (pc.list_value_length(a).to_numpy(zero_copy_only=False) for a in (sequences, days))
+    customer, none = np.arange(len(n_days)), len(days) + len(n_days)
+    place = np.repeat(np.arange(len(days)) + 1 + np.repeat(customer, n_days), n_items)
+    values = days.flatten()
+    category = pc.fill_null(pc.index_in(values, pa.array(categories, values.type)), -1).to_numpy(zero_copy_only=False)
+    place, category = place[category >= 0], category[category >= 0]
+    following = np.full((none + 1, len(categories)), none, dtype=np.int64)
+    following[place - 1, category] = place
+    following = np.minimum.accumulate(following[::-1])[::-1]
+    last = np.cumsum(n_days + 1) - 1
+    of_others = following[:-1] > np.repeat(last, n_days + 1)[:, None]
+    following[:-1][of_others] = none
+    return last - n_days, following
+
+
+def _count_next(begun: list[tuple[int, ...]], categories: list[str]) -> Callable:
+    """Count the customers who follow each of ``begun`` (sorted, as numbers of categories) and
+    then buy each category on a later day."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(begun), len(categories)), dtype=np.int64)
+        for batch in batches:
+            start, following = _next_purchases(batch.column("sequence"), categories)
+            # The earliest places where customers complete each beginning of the sequence before.
+            reached, before, none = [start], (), len(following) - 1
+            for i, sequence in enumerate(begun):
+                same = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(sequence, before)))
+                del reached[same + 1:]
+                for category in sequence[same:]:
+                    place = following[reached[-1], category]
+                    reached.append(place[place != none])
+                counts[i] += (following[reached[-1]] != none).sum(axis=0)
+                before = sequence
+        at, category = np.nonzero(counts)
+        yield pa.RecordBatch.from_pydict({"begun": at, "category": category, "freq": counts[at, category]})
+    return run
+
+
 def category_purchase_sequences(orders: DataFrame, order_items: DataFrame, products: DataFrame, labels: DataFrame,
                                 min_share: float = 0.2) -> DataFrame:
     """Sequences of two or more categories that at least ``min_share`` of the customers bought from
     on strictly later days each, and how many of those who came that far went on to the last.
 
     Other purchases may lie between. Categories are the labels of ``label_conformance``.
-    Sequences are mined with PrefixSpan from each customer's days; as purchases of one day
-    have no order, found sequences with several categories on a day are left out.
+    Sequences grow by one category in each pass over the customers. A sequence is frequent only
+    if its beginning is, so a pass counts the continuations of those found by the one before.
     """
     label = labels.where("field = 'products.category' AND label IS NOT NULL").select(F.col("raw_value").alias("category"), "label")
     category = products.join(label, "category").select("product_id", F.col("label").alias("category"))
@@ -66,14 +117,21 @@ def category_purchase_sequences(orders: DataFrame, order_items: DataFrame, produ
         customer_orders(orders).select("order_id", "customer_id", "day"), "order_id")
     # At most one row for each day and category, whatever a customer's number of orders.
     days = bought.groupBy("customer_id", "day").agg(F.collect_set("category").alias("categories"))
-    folder = new_output_dir(orders.sparkSession, "sequences")
+    spark = orders.sparkSession
     customers = write_table(days.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.struct("day", "categories")))["categories"].alias("sequence")).select("sequence"), f"{folder}/customers")
+        F.sort_array(F.collect_list(F.struct("day", "categories")))["categories"].alias("sequence")).select("sequence"),
+        f"{new_output_dir(spark, 'sequences')}/customers")
     n = customers.count()
-    miner = PrefixSpan(minSupport=_just_below(min_share), maxPatternLength=2**31 - 1, sequenceCol="sequence")
-    found = miner.findFrequentSequentialPatterns(customers).where(
-        F.forall("sequence", lambda day: F.size(day) == 1) & _at_least("freq", min_share, n))
-    found = write_table(found.select(F.flatten("sequence").alias("sequence"), "freq"), f"{folder}/found")
-    begun = found.select(F.col("sequence").alias("begun"), F.col("freq").alias("came"))
-    return found.where(F.size("sequence") > 1).withColumn("begun", F.expr("slice(sequence, 1, size(sequence) - 1)")).join(begun, "begun").select(
-        "sequence", F.col("freq").alias("customers"), (F.col("freq") / n).alias("support"), (F.col("freq") / F.col("came")).alias("confidence"))
+    frequent = customers.select(F.explode(F.array_distinct(F.flatten("sequence"))).alias("category")).groupBy("category").agg(
+        F.count(F.lit(1)).alias("freq")).where(_at_least("freq", min_share, n)).orderBy("category").collect()
+    names = [r["category"] for r in frequent]
+    found = {(i,): r["freq"] for i, r in enumerate(frequent)}
+    begun = list(found)
+    while begun:
+        longer = customers.mapInArrow(_count_next(begun, names), "begun long, category long, freq long").groupBy(
+            "begun", "category").agg(F.sum("freq").alias("freq")).where(_at_least("freq", min_share, n)).collect()
+        new = {(*begun[r["begun"]], r["category"]): r["freq"] for r in longer}
+        found, begun = found | new, sorted(new)
+    rows = [([names[i] for i in sequence], freq, freq / n, freq / found[sequence[:-1]])
+            for sequence, freq in found.items() if len(sequence) > 1]
+    return spark.createDataFrame(rows, "sequence array<string>, customers long, support double, confidence double")

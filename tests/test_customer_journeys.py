@@ -126,6 +126,17 @@ def test_purchase_sequences_equal_counted_ones(spark):
     assert {tuple(r.sequence): (r.customers, r.support, r.confidence) for r in got} == want
 
 
+def test_large_baskets_of_one_day_take_no_time(spark):
+    # Bought on one day, 24 categories have no order among them, but millions of subsets.
+    goods = table(spark, "products", [{"product_id": p, "category": f"Kind {p:02}"} for p in range(25)])
+    orders = [order(2 * customer + later, customer, 1, day(later)) for customer in range(3) for later in (0, 1)]
+    items = [{"item_id": 100 * o["order_id"] + p, "order_id": o["order_id"], "product_id": p}
+             for o in orders for p in ([24] if o["order_id"] % 2 else range(24))]
+    got = patterns.category_purchase_sequences(table(spark, "store_orders", orders), table(spark, "order_items", items), goods,
+                                               label_conformance({"products": goods})).collect()
+    assert sorted(map(tuple, got)) == [([f"Kind {p:02}", "Kind 24"], 3, 1.0, 1.0) for p in range(24)]
+
+
 def test_second_purchase_curve_by_hand(spark):
     # Days to the second order: 0, 10, 10, 30; watched without one: 10, 20.
     rows = [order(1, 1, 1, day(0)), order(2, 1, 1, day(0)), *[order(3 + 2 * i + k, 2 + i, 1, day(k * gap)) for i, gap in enumerate([10, 10, 30]) for k in (0, 1)],
