@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,6 +68,14 @@ def _overwrite(path: str):
     return sink
 
 
+def in_one_file(result: DataFrame, *order: Column | str) -> DataFrame:
+    """The few rows of a result in ``order``, sorted by the one task that writes them.
+
+    ``orderBy(...).coalesce(1)`` would sort every shuffle partition in that task, each with
+    memory of its own."""
+    return result.repartition(1).sortWithinPartitions(*order)
+
+
 def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                           available_now: bool = True, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Monthly revenue, distinct orders and average order value, kept current.
@@ -87,12 +95,12 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str
     out = os.path.join(output_dir, "current")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = batch.select(
+        result = in_one_file(batch.select(
             "year_month",
             money("revenue").alias("total_net_revenue"),
             F.col("orders").cast("bigint").alias("total_orders"),
             money(exact_ratio(F.col("revenue"), F.col("orders"))).alias("average_order_value"),
-        ).orderBy(F.asc_nulls_first("year_month")).coalesce(1)
+        ), F.asc_nulls_first("year_month"))
         _overwrite(out)(result, batch_id)
 
     return _start(totals, sink, checkpoint_dir, "complete", available_now, "monthly_revenue")
@@ -124,14 +132,14 @@ def start_ab_monitor(spark: SparkSession, landing_dir: str, output_dir: str, che
     out = os.path.join(output_dir, "current")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = batch.select(
+        result = in_one_file(batch.select(
             "ab_variant",
             F.col("orders").cast("bigint").alias("total_orders"),
             F.col("customers").cast("bigint").alias("total_customers"),
             money("revenue").alias("total_net_revenue"),
             money(F.try_divide(F.col("revenue").cast("decimal(30,6)"), F.col("amounts"))).alias(
                 "average_order_value"),
-        ).orderBy("ab_variant").coalesce(1)
+        ), "ab_variant")
         _overwrite(out)(result, batch_id)
 
     return _start(totals, sink, checkpoint_dir, "complete", available_now, "ab_monitor")
@@ -153,7 +161,7 @@ def start_late_order_counts(spark: SparkSession, landing_dir: str, output_dir: s
     out = os.path.join(output_dir, "current")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(out)(batch.orderBy("landing_day").coalesce(1), batch_id)
+        _overwrite(out)(in_one_file(batch, "landing_day"), batch_id)
 
     return _start(counts, sink, checkpoint_dir, "complete", available_now, "late_order_counts")
 
