@@ -1,29 +1,28 @@
 """Streaming jobs that remember each customer: visit sessions and lapse alerts.
 
-Spark keeps one small state for each customer in the checkpoint, so a batch's work follows
-the customers in it, and a restart goes on where the last batch ended. Each batch writes
-its rows to a folder of its own, which a repeated batch replaces.
+What a job remembers is a small table with a few rows for each customer. Each batch joins it
+with the rows that landed, all customers at once, and writes it anew. Two folders take turns,
+so the table that the batch before left stays as it is until the batch is over, and a repeated
+batch gives the same. Each batch writes its results to a folder of its own, which a repeated
+batch replaces.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens.functions.columns import order_daytime
 from storelens.streaming.jobs import FILES_PER_TRIGGER, landed_stream
 
-DAY_MS = 86_400_000
+DAY_MICROS = 86_400_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_SESSION = "customer_id long, started long, ended long, visits long, campaigns long, signed_up int"
-_ALERT = "customer_id long, last_order_day int, alert_day int"
+_PART = "customer_id long, session long, started long, ended long, visits long, campaigns array<string>, signed_up int, closed boolean"
+_LAST_ORDER = "customer_id long, last_order_day int, since int, alert_day int, alerted boolean, known boolean"
 
 
 def _micros(column: str) -> Column:
@@ -31,55 +30,44 @@ def _micros(column: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {column})")
 
 
-def _append(frame: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
-
+def _start(frame: DataFrame, sink: Callable, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
     writer = frame.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint_dir).queryName(name)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _extend(sessions: list[list], touches: list[list], gap: int) -> list[list]:
-    """Add sorted ``touches`` (time, campaign, signed up) to ``sessions`` (start, end, visits, campaigns,
-    signed up), the last of which may go on."""
-    sessions = [[*s[:3], list(s[3]), s[4]] for s in sessions]
-    for at, campaign, signed in touches:
-        if not sessions or at - sessions[-1][1] > gap:
-            sessions.append([at, at, 1, [], 0])
-        last = sessions[-1]
-        last[2] += at != last[1]
-        last[1] = at
-        if campaign and campaign not in last[3]:
-            last[3].append(campaign)
-        last[4] = max(last[4], signed)
-    return sessions
-
-
-def _update_sessions(gap: int) -> Callable:
-    """Keeps the customer's last session up to the watermark as a summary, and single touches
-    only from there on, where late rows can still arrive."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        settled, recent, shown = json.loads(state.get[0]) if state.exists else ([], [], [])
-        touches = {tuple(t) for t in recent}
-        for batch in batches:
-            touches |= set(zip(batch["at"].tolist(), batch["campaign"].fillna("").tolist(), batch["signed"].tolist()))
-        touches = sorted(touches)
-        sessions = _extend(settled, touches, gap)
-        # A late row can move a session's start or join two; the old start is then taken back.
-        gone = sorted(set(shown) - {s[0] for s in sessions})
-        rows = [(key[0], s[0], s[1], s[2], len(s[3]), s[4]) for s in sessions] + [(key[0], start, start, 0, 0, 0) for start in gone]
-
-        watermark = state.getCurrentWatermarkMs() * 1000
-        settled = _extend(settled, [t for t in touches if t[0] < watermark], gap)[-1:]
-        recent = [t for t in touches if t[0] >= watermark]
-        open_from = settled[0][0] if settled else recent[0][0]
-        state.update((json.dumps([settled, recent, [s[0] for s in sessions if s[0] >= open_from]]),))
-        state.setTimeoutTimestamp((max(sessions[-1][1] + gap, watermark) // 1000) + 1000)
-        yield pd.DataFrame(rows, columns=["customer_id", "started", "ended", "visits", "campaigns", "signed_up"])
-    return update
+def _remembered(spark: SparkSession, output_dir: str, schema: str, batch_id: int) -> DataFrame:
+    """What the job knew after the batch before ``batch_id``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(output_dir, "state", f"turn={(batch_id - 1) % 2}"))
+
+
+def _remember(rows: DataFrame, output_dir: str, schema: str, batch_id: int) -> DataFrame:
+    """Write what the job knows after ``batch_id`` and return it as written."""
+    path = os.path.join(output_dir, "state", f"turn={batch_id % 2}")
+    rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def _sessions(parts: DataFrame, gap: int, settled_before: int) -> DataFrame:
+    """Join ``parts`` of sessions that follow each other within ``gap`` microseconds.
+
+    Parts from before ``settled_before``, where no more rows can arrive, become one part for each
+    session. A session that no later visit can reach is ``closed``.
+    """
+    # A visit can come again, or be credited to several campaigns.
+    once = parts.groupBy("customer_id", "started", "ended").agg(
+        F.max("visits").alias("visits"), F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"),
+        F.max("signed_up").alias("signed_up"))
+    in_time = Window.partitionBy("customer_id").orderBy("started")
+    goes_on = F.col("started") - F.lag("ended").over(in_time) <= gap
+    begun = once.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("started"))).withColumn(
+        "session", F.max("begins").over(in_time))
+    joined = begun.groupBy("customer_id", "session", F.when(F.col("started") >= settled_before, F.col("started")).alias("recent")).agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("visits").alias("visits"),
+        F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"), F.max("signed_up").alias("signed_up"))
+    end = F.max("ended").over(Window.partitionBy("customer_id", "session"))
+    return joined.drop("recent").withColumn("closed", end < settled_before - gap)
 
 
 def start_visit_sessions(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, gap_days: int = 7,
@@ -87,50 +75,61 @@ def start_visit_sessions(spark: SparkSession, landing_dir: str, output_dir: str,
     """Campaign visits joined to sessions: a customer's touches, each at most ``gap_days`` after the
     one before.
 
-    Rows may come up to a day late. Each batch writes the present form of the sessions it
-    touched, open ones too; :func:`visit_sessions` reads the newest of each.
+    Rows may come up to a day late; what comes later still can only be a repeated row and is left
+    out. A session is remembered as a summary up to there and by single visits from there on.
+    Read the sessions, open ones too, with :func:`visit_sessions`.
     """
     touches = landed_stream(spark, landing_dir, "campaign_touches", max_files_per_trigger).select(
         "customer_id", _micros("touched_at").alias("at"), F.col("campaign_id").cast("string").alias("campaign"),
-        F.coalesce(F.col("signed_up") == 1, F.lit(False)).cast("int").alias("signed"))
-    touches = touches.withColumn("clock", F.timestamp_micros("at")).withWatermark("clock", "1 day").where("customer_id IS NOT NULL")
-    sessions = touches.groupBy("customer_id").applyInPandasWithState(
-        _update_sessions(gap_days * DAY_MS * 1000), _SESSION, "state string", "append", GroupStateTimeout.EventTimeTimeout)
-    return _append(sessions, output_dir, checkpoint_dir, available_now, "visit_sessions")
+        F.coalesce(F.col("signed_up") == 1, F.lit(False)).cast("int").alias("signed_up"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = _remembered(batch.sparkSession, output_dir, _PART, batch_id)
+        # The row without a customer holds the latest time of all rows so far.
+        clock = before.where("customer_id IS NULL").agg(F.max("started")).first()[0]
+        now = max((t for t in (clock, batch.agg(F.max("at")).first()[0]) if t is not None), default=0)
+        new = batch.where("customer_id IS NOT NULL")
+        if clock is not None:
+            new = new.where(F.col("at") >= clock - DAY_MICROS)
+        parts = new.select("customer_id", F.col("at").alias("started"), F.col("at").alias("ended"), F.lit(1).cast("long").alias("visits"),
+                           F.array_compact(F.array("campaign")).alias("campaigns"), "signed_up")
+        parts = parts.unionByName(before.where("customer_id IS NOT NULL AND NOT closed").select(parts.columns))
+        clock_row = batch.sparkSession.createDataFrame([(None, None, now, now, 0, [], 0, False)], _PART)
+        known = _remember(_sessions(parts, gap_days * DAY_MICROS, now - DAY_MICROS).unionByName(clock_row), output_dir, _PART, batch_id)
+        known.where("closed").write.mode("overwrite").parquet(os.path.join(output_dir, "closed", f"batch={batch_id}"))
+
+    return _start(touches, sink, checkpoint_dir, available_now, "visit_sessions")
 
 
 def visit_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """All sessions so far, as ``start_visit_sessions`` has written them to ``output_dir``."""
-    rows = spark.read.schema(f"{_SESSION}, batch long").parquet(output_dir)
-    newest = rows.groupBy("customer_id", "started").agg(
-        F.max(F.struct("batch", "ended", "visits", "campaigns", "signed_up")).alias("now")).where("now.visits > 0")
+    state = spark.read.schema(f"{_PART}, batch long").parquet(os.path.join(output_dir, "state"))
+    newest = state.agg(F.max("batch")).first()[0]
+    closed = spark.read.schema(f"{_PART}, batch long").parquet(os.path.join(output_dir, "closed"))
+    parts = closed.where(F.col("batch") < newest).unionByName(state.where((F.col("batch") == newest) & F.col("customer_id").isNotNull()).drop("turn"))
     time = lambda column: F.expr(f"timestampadd(MICROSECOND, {column}, {_EPOCH})")
-    return newest.select("customer_id", time("started").alias("started_at"), time("now.ended").alias("ended_at"),
-                         "now.visits", "now.campaigns", "now.signed_up")
-
-
-def _update_lapses(lapse_days: int) -> Callable:
-    """State: the last known order day, the day it became known, and whether an alert was raised."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, since, alerted = state.get if state.exists else (None, None, False)
-        alerts = []
-        if state.hasTimedOut:
-            alerts, alerted = [(key[0], last, max(last + lapse_days + 1, since))], True
-        else:
-            landed = pd.concat(batches).groupby("landed")["ordered"].max()
-            for day, ordered in landed.sort_index().items():
-                if last is not None and ordered <= last:
-                    continue
-                if last is not None and not alerted and max(last + lapse_days + 1, since) < day:
-                    alerts.append((key[0], last, max(last + lapse_days + 1, since)))
-                last, since, alerted = int(ordered), int(day), False
-        state.update((last, since, alerted))
-        if not alerted:
-            # Once the day of the alert is over.
-            due = (max(last + lapse_days + 1, since) + 1) * DAY_MS - 1
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(alerts, columns=["customer_id", "last_order_day", "alert_day"])
-    return update
+    return parts.groupBy("customer_id", "session").agg(
+        F.max("ended").alias("ended"), F.sum("visits").alias("visits"), F.max("signed_up").alias("signed_up"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("campaigns")))).cast("long").alias("campaigns")).select(
+        "customer_id", time("session").alias("started_at"), time("ended").alias("ended_at"), "visits", "campaigns", "signed_up")
+
+
+def _lapses(orders: DataFrame, lapse_days: int, today: int | None) -> DataFrame:
+    """Follow each customer's last known order through ``orders``: what was known before (``known``)
+    and the latest order day of each day on which rows landed (``since``).
+
+    Returns the order known last of each customer (``known``), and those with a new alert. An alert
+    is raised if its day is over ``today``, or was when a newer order landed.
+    """
+    landed = Window.partitionBy("customer_id").orderBy(F.desc("known"), "since")
+    before = F.max("last_order_day").over(landed.rowsBetween(Window.unboundedPreceding, -1))
+    newer = orders.withColumn("before", before).where("before IS NULL OR last_order_day > before")
+    until = F.lead("since").over(landed)
+    lapsed = F.greatest(F.col("last_order_day") + lapse_days + 1, F.col("since"))
+    followed = newer.withColumn("until", until).withColumn("lapsed", lapsed).withColumn(
+        "alert_day", F.when(~F.col("alerted") & (F.col("lapsed") < F.coalesce("until", F.lit(today).cast("int"))), F.col("lapsed")))
+    return followed.select("customer_id", "last_order_day", "since", "alert_day", (F.col("alerted") | F.col("alert_day").isNotNull()).alias("alerted"),
+                           F.col("until").isNull().alias("known")).where("known OR alert_day IS NOT NULL")
 
 
 def start_lapse_alerts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, lapse_days: int = 90,
@@ -142,16 +141,23 @@ def start_lapse_alerts(spark: SparkSession, landing_dir: str, output_dir: str, c
     day is over. Read the alerts with :func:`lapse_alerts`.
     """
     orders = landed_stream(spark, landing_dir, "store_orders", max_files_per_trigger).select(
-        "customer_id", F.timestamp_micros(_micros("ingested_at")).alias("clock"), F.unix_date(F.col("ingested_at").cast("date")).alias("landed"),
-        F.unix_date(order_daytime(F.col("order_date")).cast("date")).alias("ordered")).withWatermark("clock", "0 seconds")
-    # The condition reads the clock so that it isn't applied before it: rows left out still move it.
-    known = orders.where(F.when(F.col("clock").isNotNull(), F.col("customer_id").isNotNull() & F.col("ordered").isNotNull()))
-    alerts = known.groupBy("customer_id").applyInPandasWithState(
-        _update_lapses(lapse_days), _ALERT, "last int, since int, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    return _append(alerts, output_dir, checkpoint_dir, available_now, "lapse_alerts")
+        "customer_id", F.unix_date(F.col("ingested_at").cast("date")).alias("since"),
+        F.unix_date(order_daytime(F.col("order_date")).cast("date")).alias("last_order_day"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = _remembered(batch.sparkSession, output_dir, _LAST_ORDER, batch_id).where("known")
+        # Rows without a customer or an order day move the clock too.
+        today = batch.agg(F.max("since")).first()[0]
+        new = batch.where("customer_id IS NOT NULL AND last_order_day IS NOT NULL").groupBy("customer_id", "since").agg(
+            F.max("last_order_day").alias("last_order_day")).withColumns({"alerted": F.lit(False), "known": F.lit(False)})
+        known = _remember(_lapses(new.unionByName(before.select(new.columns)), lapse_days, today), output_dir, _LAST_ORDER, batch_id)
+        known.where("alert_day IS NOT NULL").select("customer_id", "last_order_day", "alert_day").write.mode("overwrite").parquet(
+            os.path.join(output_dir, "alerts", f"batch={batch_id}"))
+
+    return _start(orders, sink, checkpoint_dir, available_now, "lapse_alerts")
 
 
 def lapse_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """All alerts so far, as ``start_lapse_alerts`` has written them to ``output_dir``."""
-    return spark.read.schema(_ALERT).parquet(output_dir).select(
+    return spark.read.schema("customer_id long, last_order_day int, alert_day int").parquet(os.path.join(output_dir, "alerts")).select(
         "customer_id", F.date_from_unix_date("last_order_day").alias("last_order_day"), F.date_from_unix_date("alert_day").alias("alert_day"))

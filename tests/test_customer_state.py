@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime
 import random
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from storelens.streaming import customer_state
+from storelens.streaming import customer_state, jobs
 from tests.builders import order, raw_table
 
 START = datetime.datetime(2024, 1, 1)
@@ -82,3 +84,32 @@ def test_lapse_alerts(spark, scratch_dir, files):
                 want.setdefault((customer, last), day)
     assert len(want) > 40
     assert sorted(map(tuple, got)) == sorted((*k, day) for k, day in want.items())
+
+
+def test_many_customers_lapse_in_little_time(spark, scratch_dir):
+    rows = spark.range(300_000)
+    for name, day in (("000", "2024-01-01"), ("001", "2024-06-01")):
+        late = rows.where("id % 2 = 0") if name == "001" else rows
+        late.select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"), F.lit(day).alias("order_date"),
+                    F.lit(f"{day} 10:00:00").cast("timestamp_ntz").alias("ingested_at")).write.parquet(f"{scratch_dir}/landing/{name}")
+    begun = time.monotonic()
+    customer_state.start_lapse_alerts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+                                      max_files_per_trigger=4).awaitTermination()
+    alerts = customer_state.lapse_alerts(spark, f"{scratch_dir}/out")
+    assert (alerts.count(), alerts.select("alert_day").distinct().collect()) == (300_000, [(datetime.date(2024, 4, 1),)])
+    assert time.monotonic() - begun < 60
+
+
+def test_visit_late_by_a_whole_day_counts(spark, scratch_dir):
+    visit = lambda number, customer, at: {"touch_id": number, "customer_id": customer, "touched_at": at}
+    batches = [[visit(1, 1, "2024-01-10 00:00:00")], [visit(2, 2, "2024-01-09 00:00:00"), visit(3, None, "2024-03-01 00:00:00")]]
+    out = run(spark, customer_state.start_visit_sessions, "campaign_touches", batches, scratch_dir, 1)
+    assert sorted((r.customer_id, r.visits) for r in customer_state.visit_sessions(spark, out).collect()) == [(1, 1), (2, 1)]
+
+
+def test_results_are_sorted_once_in_the_writing_task(spark):
+    days = spark.range(50).select((50 - F.col("id")).alias("day"))
+    result = jobs.in_one_file(days, "day")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "rangepartitioning" not in plan
+    assert result.rdd.getNumPartitions() == 1 and [r.day for r in result.collect()] == list(range(1, 51))
