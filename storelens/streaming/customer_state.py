@@ -55,13 +55,14 @@ def _sessions(parts: DataFrame, gap: int, settled_before: int) -> DataFrame:
     Parts from before ``settled_before``, where no more rows can arrive, become one part for each
     session. A session that no later visit can reach is ``closed``.
     """
-    # A visit can come again, or be credited to several campaigns.
-    once = parts.groupBy("customer_id", "started", "ended").agg(
-        F.max("visits").alias("visits"), F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"),
-        F.max("signed_up").alias("signed_up"))
-    in_time = Window.partitionBy("customer_id").orderBy("started")
+    in_time = Window.partitionBy("customer_id").orderBy("started", "ended")
     goes_on = F.col("started") - F.lag("ended").over(in_time) <= gap
-    begun = once.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("started"))).withColumn(
+    # A visit can come again, or be credited to several campaigns, but counts once.
+    again = (F.col("started") == F.lag("started").over(in_time)) & (F.col("ended") == F.lag("ended").over(in_time))
+    # Dealt out by customer once, which serves all steps below.
+    begun = parts.repartition("customer_id").withColumns({
+        "begins": F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("started")),
+        "visits": F.when(F.coalesce(again, F.lit(False)), 0).otherwise(F.col("visits"))}).withColumn(
         "session", F.max("begins").over(in_time))
     joined = begun.groupBy("customer_id", "session", F.when(F.col("started") >= settled_before, F.col("started")).alias("recent")).agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("visits").alias("visits"),
@@ -106,12 +107,15 @@ def visit_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     state = spark.read.schema(f"{_PART}, batch long").parquet(os.path.join(output_dir, "state"))
     newest = state.agg(F.max("batch")).first()[0]
     closed = spark.read.schema(f"{_PART}, batch long").parquet(os.path.join(output_dir, "closed"))
-    parts = closed.where(F.col("batch") < newest).unionByName(state.where((F.col("batch") == newest) & F.col("customer_id").isNotNull()).drop("turn"))
-    time = lambda column: F.expr(f"timestampadd(MICROSECOND, {column}, {_EPOCH})")
-    return parts.groupBy("customer_id", "session").agg(
+    state = state.where((F.col("batch") == newest) & F.col("customer_id").isNotNull()).drop("turn")
+    # A closed session is one row; only open ones are in parts.
+    open_ = state.where("NOT closed").groupBy("customer_id", "session").agg(
         F.max("ended").alias("ended"), F.sum("visits").alias("visits"), F.max("signed_up").alias("signed_up"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("campaigns")))).cast("long").alias("campaigns")).select(
-        "customer_id", time("session").alias("started_at"), time("ended").alias("ended_at"), "visits", "campaigns", "signed_up")
+        F.flatten(F.collect_list("campaigns")).alias("campaigns"))
+    sessions = closed.where(F.col("batch") < newest).unionByName(state.where("closed")).select(open_.columns).unionByName(open_)
+    time = lambda column: F.expr(f"timestampadd(MICROSECOND, {column}, {_EPOCH})")
+    return sessions.select("customer_id", time("session").alias("started_at"), time("ended").alias("ended_at"), "visits",
+                           F.size(F.array_distinct("campaigns")).cast("long").alias("campaigns"), "signed_up")
 
 
 def _lapses(orders: DataFrame, lapse_days: int, today: int | None) -> DataFrame:

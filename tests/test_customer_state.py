@@ -113,3 +113,11 @@ def test_results_are_sorted_once_in_the_writing_task(spark):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Coalesce" not in plan and "rangepartitioning" not in plan
     assert result.rdd.getNumPartitions() == 1 and [r.day for r in result.collect()] == list(range(1, 51))
+
+
+def test_sessions_are_built_with_one_shuffle(spark):
+    visit = lambda day, campaign: (7, None, day, day, 1, [campaign], 0, False)
+    parts = spark.createDataFrame([visit(1, "a"), visit(1, "b"), visit(3, "a"), visit(9, "a")], customer_state._PART)
+    got = customer_state._sessions(parts.drop("session", "closed"), gap=2, settled_before=20)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.session, r.visits, sorted(r.campaigns)) for r in got.collect()) == [(1, 2, ["a", "b"]), (9, 1, ["a"])]
