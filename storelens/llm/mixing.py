@@ -166,6 +166,12 @@ def _row_key(docs: DataFrame) -> list[Column]:
     return [F.xxhash64(id_, source, id_.isNull(), source.isNull()).alias("row_hash"), F.xxhash64("text").alias("text_hash")]
 
 
+def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sizes`` with the columns of their source. The few sources are broadcast; left to the planner,
+    which doesn't know their number, all documents would be."""
+    return sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
 def choose_blocks(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFrame]:
     """Choose the blocks of a training mix.
 
@@ -197,7 +203,7 @@ def choose_blocks(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame
     sources = spark.createDataFrame(
         [(i, r["source"], r["source_size"], targets[i], before[i]) for i, r in enumerate(totals)],
         "source_no int, _source string, source_size long, target double, _before long")
-    numbered = slim.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    numbered = _with_source(slim, sources)
     # Documents follow each other in hash order, so a block joins unrelated ones.
     ranked = global_rank(numbered.withColumn("_order", F.xxhash64("doc_id", "text_hash")),
                          [F.col(c) for c in ("source_no", "_order", "doc_id", "text_hash")],

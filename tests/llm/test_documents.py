@@ -279,3 +279,12 @@ def test_empty_tables(docs, scratch_dir):
     assert mixing.words_taken(none).count() == 0
     assert resharding.balanced_shards(none, 3, f"file://{scratch_dir}").count() == 0
     assert decontamination.find_benchmark_items(docs, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_documents_are_not_broadcast_to_their_sources(spark):
+    sizes = spark.range(3).selectExpr("id AS doc_id", "nullif('s' || id, 's2') AS source")
+    sources = spark.createDataFrame([(0, "s0"), (1, "s1"), (2, None)], "source_no int, _source string")
+    joined = mixing._with_source(sizes, sources)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert sorted((r.doc_id, r.source_no) for r in joined.collect()) == [(0, 0), (1, 1), (2, 2)]
