@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from storelens import reports
+from storelens.plans.allocation import order_revenue_allocation
+from storelens.sources.tables import load_tables
 
 BATCH = ["revenue_by_region_year", "customer_spend", "category_performance", "above_average_customers",
          "monthly_revenue", "regional_yoy_growth", "discount_segments", "ab_overall", "ab_by_customer_type",
@@ -72,3 +74,9 @@ def test_change_feed_reduced_per_order_before_the_join(spark, tiny_dir):
     assert "ReadSchema: struct<order_id:bigint,reason:string>" in changes_scan
     join_at = text.index("Join")
     assert "HashAggregate(keys=[order_id" in text[join_at:]
+
+
+def test_order_lines_are_shuffled_by_order_only(spark, tiny_dir):
+    t = load_tables(spark, tiny_dir)
+    text = plan_text(order_revenue_allocation(t.orders, t.order_changes, t.order_items))
+    assert "hashpartitioning(order_id" in text and "hashpartitioning(item_id" not in text
